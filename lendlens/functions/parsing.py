@@ -75,7 +75,7 @@ def parse_maturity(col: Column) -> Column:
 def date_from_text(col: Column) -> Column:
     """First YYYY-MM-DD date inside free text (labels, blanks and CRLF ignored)."""
     found = F.regexp_extract(strip_whitespace(col), r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
-    return F.when(found != "", F.try_to_date(found, F.lit("yyyy-MM-dd")))
+    return F.when(found != "", F.try_to_date(found, "yyyy-MM-dd"))
 
 
 def trim_affixes(col: Column, left: int, right: int) -> Column:

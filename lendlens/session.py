@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job in this package is written against.  ANSI mode stays on
@@ -48,7 +50,11 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
         spark.sparkContext.setCheckpointDir(current)
         return current
     if fallback is None:
-        raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set; name a folder shared by all executors")
+        # A single-machine session has no shared folder to name; its own
+        # temporary folder is shared by all of its executor threads.
+        fallback = tempfile.mkdtemp(prefix="lendlens-checkpoint-")
     spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback

@@ -1,0 +1,374 @@
+"""Per-series model fits: GARCH(1,1), joint AR-GARCH and ARMA order search.
+
+Spark prepares the inputs (distinct rows, log returns via windows) and runs
+one fit per series with ``applyInPandas``; a series has one value per
+calendar day, so each group is bounded by the calendar.  ARMA candidates are
+spread as separate groups (series, p, q), so a series' 66 fits run in
+parallel across tasks.  The solvers use NumPy only: a Nelder-Mead simplex on
+unconstrained parameters that map onto the model constraints, and an exact
+Gaussian ARMA likelihood from a Kalman filter with a stationary start.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+
+LOG_2PI = math.log(2.0 * math.pi)
+
+
+def nelder_mead(f, x0, step=0.5, max_evals=4000, xtol=1e-8, ftol=1e-10):
+    """Minimise ``f`` from ``x0``; returns (x, f(x), converged)."""
+    n = len(x0)
+    pts = [np.asarray(x0, dtype=float)]
+    for i in range(n):
+        p = pts[0].copy()
+        p[i] += step
+        pts.append(p)
+    vals = [f(p) for p in pts]
+    evals = n + 1
+    while evals < max_evals:
+        order = np.argsort(vals)
+        pts = [pts[i] for i in order]
+        vals = [vals[i] for i in order]
+        spread = max(np.max(np.abs(p - pts[0])) for p in pts[1:])
+        if spread < xtol or abs(vals[-1] - vals[0]) < ftol * (1 + abs(vals[0])):
+            return pts[0], vals[0], True
+        centroid = np.mean(pts[:-1], axis=0)
+        xr = centroid + (centroid - pts[-1])
+        fr = f(xr)
+        evals += 1
+        if fr < vals[0]:
+            xe = centroid + 2.0 * (centroid - pts[-1])
+            fe = f(xe)
+            evals += 1
+            pts[-1], vals[-1] = (xe, fe) if fe < fr else (xr, fr)
+        elif fr < vals[-2]:
+            pts[-1], vals[-1] = xr, fr
+        else:
+            xc = centroid + 0.5 * (pts[-1] - centroid) if fr >= vals[-1] else centroid + 0.5 * (xr - centroid)
+            fc = f(xc)
+            evals += 1
+            if fc < min(fr, vals[-1]):
+                pts[-1], vals[-1] = xc, fc
+            else:
+                for i in range(1, n + 1):
+                    pts[i] = pts[0] + 0.5 * (pts[i] - pts[0])
+                    vals[i] = f(pts[i])
+                evals += n
+    best = int(np.argmin(vals))
+    return pts[best], vals[best], False
+
+
+def _sigmoid(z):
+    return 1.0 / (1.0 + math.exp(-z)) if z > -700 else 0.0
+
+
+def garch_params(u):
+    """Unconstrained (a, b, c) to (omega, alpha, beta) with omega > 0, alpha, beta >= 0, alpha + beta < 1."""
+    omega = math.exp(min(u[0], 700.0))
+    s = _sigmoid(u[1])
+    w = _sigmoid(u[2])
+    return omega, s * w, s * (1.0 - w)
+
+
+def garch_unconstrained(omega, alpha, beta):
+    s = min(max(alpha + beta, 1e-6), 1 - 1e-6)
+    w = min(max(alpha / s, 1e-6), 1 - 1e-6)
+    return np.array([math.log(omega), math.log(s / (1 - s)), math.log(w / (1 - w))])
+
+
+def garch_loglik(e: np.ndarray, omega: float, alpha: float, beta: float) -> float:
+    """Gaussian log-likelihood with h_1 = mean(e^2) and h_t = omega + alpha e_{t-1}^2 + beta h_{t-1}."""
+    e2 = (e * e).tolist()
+    h = sum(e2) / len(e2)
+    total = 0.0
+    prev = None
+    for v in e2:
+        if prev is not None:
+            h = omega + alpha * prev + beta * h
+        if h <= 0 or not math.isfinite(h):
+            return -math.inf
+        total += math.log(h) + v / h
+        prev = v
+    return -0.5 * (len(e2) * LOG_2PI + total)
+
+
+def fit_garch(x: np.ndarray, start: tuple[float, float, float] | None = None):
+    """Maximise the GARCH(1,1) likelihood; returns (omega, alpha, beta, loglik, converged).
+
+    Without ``start`` several persistence levels are tried; with one, the
+    simplex is refined from it.
+    """
+    var = float(np.mean(x * x))
+    if var <= 0:
+        return None
+
+    def neg(u):
+        o, a, b = garch_params(u)
+        ll = garch_loglik(x, o, a, b)
+        return -ll if math.isfinite(ll) else 1e300
+
+    if start is None:
+        starts = [garch_unconstrained(var * (1 - a0 - b0), a0, b0) for a0, b0 in ((0.05, 0.90), (0.15, 0.70), (0.05, 0.30))]
+        best = None
+        for u0 in starts:
+            u, val, conv = nelder_mead(neg, u0, step=0.7, max_evals=800)
+            if best is None or val < best[1]:
+                best = (u, val, conv)
+        u0 = best[0]
+    else:
+        u0 = garch_unconstrained(*start)
+    u, val, conv = nelder_mead(neg, u0, step=0.1, max_evals=1500)
+    o, a, b = garch_params(u)
+    return o, a, b, -val, bool(conv)
+
+
+def ar_design(x: np.ndarray, p: int):
+    """Response x_t and regressors [1, x_{t-1}..x_{t-p}] for t > p."""
+    y = x[p:]
+    cols = [np.ones(len(y))] + [x[p - i : len(x) - i] for i in range(1, p + 1)]
+    return y, np.column_stack(cols)
+
+
+def ar_garch_loglik(x: np.ndarray, params: np.ndarray, p: int) -> float:
+    y, X = ar_design(x, p)
+    e = y - X @ params[: p + 1]
+    o, a, b = garch_params(params[p + 1 :])
+    return garch_loglik(e, o, a, b)
+
+
+def fit_ar_garch(x: np.ndarray, p: int = 8):
+    """Joint AR(p)-with-intercept and GARCH(1,1) fit; returns (coef, omega, alpha, beta, loglik, converged).
+
+    Starts from least squares and a GARCH fit of its residuals, alternates
+    weighted least squares for the mean with GARCH refits, then polishes all
+    parameters jointly with the simplex.
+    """
+    y, X = ar_design(x, p)
+    if len(y) <= X.shape[1] + 3:
+        return None
+    coef, *_ = np.linalg.lstsq(X, y, rcond=None)
+    g = None
+    for _ in range(3):
+        e = y - X @ coef
+        g = fit_garch(e, None if g is None else g[:3])
+        if g is None:
+            return None
+        o, a, b = g[:3]
+        e2 = e * e
+        h = np.empty(len(e))
+        h[0] = e2.mean()
+        for t in range(1, len(e)):
+            h[t] = o + a * e2[t - 1] + b * h[t - 1]
+        w = 1.0 / np.sqrt(h)
+        coef, *_ = np.linalg.lstsq(X * w[:, None], y * w, rcond=None)
+    start = np.concatenate([coef, garch_unconstrained(*g[:3])])
+
+    def neg(params):
+        ll = ar_garch_loglik(x, params, p)
+        return -ll if math.isfinite(ll) else 1e300
+
+    best, val, conv = start, neg(start), False
+    for step in (0.05, 0.01):
+        cand, cval, cconv = nelder_mead(neg, best, step=step, max_evals=3000)
+        if cval <= val:
+            best, val, conv = cand, cval, cconv
+    o, a, b = garch_params(best[p + 1 :])
+    return best[: p + 1], o, a, b, -val, bool(conv)
+
+
+# ---- exact ARMA likelihood -------------------------------------------------
+
+
+def _pacf_to_coef(r: np.ndarray) -> np.ndarray:
+    """Map partial autocorrelations in (-1, 1) to stationary AR coefficients (Jones 1980)."""
+    phi = np.array([], dtype=float)
+    for k, a in enumerate(r):
+        phi = np.concatenate([phi - a * phi[::-1], [a]]) if k else np.array([a])
+    return phi
+
+
+def arma_params(u: np.ndarray, p: int, q: int):
+    """Unconstrained values to stationary AR and invertible MA coefficients."""
+    phi = _pacf_to_coef(np.tanh(u[:p])) if p else np.zeros(0)
+    theta = -_pacf_to_coef(np.tanh(u[p : p + q])) if q else np.zeros(0)
+    return phi, theta
+
+
+def arma_loglik(x: np.ndarray, phi: np.ndarray, theta: np.ndarray):
+    """Exact Gaussian log-likelihood of a zero-mean ARMA, sigma^2 concentrated out.
+
+    Returns (loglik, sigma2).  Harvey's state-space form with the stationary
+    initial covariance; once the filter covariance settles, the remaining
+    innovations follow with constant gain.
+    """
+    p, q = len(phi), len(theta)
+    r = max(p, q + 1)
+    n = len(x)
+    T = np.zeros((r, r))
+    T[:p, 0] = phi
+    T[: r - 1, 1:] += np.eye(r - 1)
+    R = np.zeros(r)
+    R[0] = 1.0
+    R[1 : q + 1] = theta
+    RR = np.outer(R, R)
+    try:
+        P = np.linalg.solve(np.eye(r * r) - np.kron(T, T), RR.reshape(-1)).reshape(r, r)
+    except np.linalg.LinAlgError:
+        return -math.inf, math.nan
+    a = np.zeros(r)
+    sum_log_f = 0.0
+    ssq = 0.0
+    t = 0
+    steady = False
+    while t < n and not steady:
+        f = P[0, 0]
+        if f <= 0 or not math.isfinite(f):
+            return -math.inf, math.nan
+        v = x[t] - a[0]
+        K = T @ P[:, 0] / f
+        a = T @ a + K * v
+        P_new = T @ P @ T.T + RR - np.outer(K, K) * f
+        sum_log_f += math.log(f)
+        ssq += v * v / f
+        steady = np.max(np.abs(P_new - P)) < 1e-12 and t > r
+        P = P_new
+        t += 1
+    if t < n:
+        f = P[0, 0]
+        K = T @ P[:, 0] / f
+        L = T - np.outer(K, np.eye(r)[0])
+        log_f = math.log(f)
+        for s in range(t, n):
+            v = x[s] - a[0]
+            a = L @ a + K * x[s]
+            ssq += v * v / f
+            sum_log_f += log_f
+    sigma2 = ssq / n
+    if sigma2 <= 0:
+        return -math.inf, math.nan
+    return -0.5 * (n * (LOG_2PI + 1.0 + math.log(sigma2)) + sum_log_f), sigma2
+
+
+def fit_arma(x: np.ndarray, p: int, q: int):
+    """Exact ML fit of a zero-mean ARMA(p, q); returns (phi, theta, sigma2, loglik, converged)."""
+    if p + q == 0:
+        ll, s2 = arma_loglik(x, np.zeros(0), np.zeros(0))
+        return np.zeros(0), np.zeros(0), s2, ll, True
+
+    def neg(u):
+        phi, theta = arma_params(u, p, q)
+        ll, _ = arma_loglik(x, phi, theta)
+        return -ll if math.isfinite(ll) else 1e300
+
+    best = None
+    for start in (np.zeros(p + q), np.full(p + q, 0.2), np.full(p + q, -0.2)):
+        u, val, conv = nelder_mead(neg, start, step=0.3, max_evals=300 * (p + q))
+        if best is None or val < best[1]:
+            best = (u, val, conv)
+    u, val, conv = nelder_mead(neg, best[0], step=0.05, max_evals=300 * (p + q))
+    if val > best[1]:
+        u, val, conv = best
+    phi, theta = arma_params(u, p, q)
+    ll, s2 = arma_loglik(x, phi, theta)
+    return phi, theta, s2, ll, bool(conv)
+
+
+# ---- inference helpers (no SciPy) --------------------------------------------
+
+
+def normal_sf(z: float) -> float:
+    return 0.5 * math.erfc(z / math.sqrt(2.0))
+
+
+def chi2_sf(x: float, k: int) -> float:
+    """Upper tail of the chi-square distribution (regularised incomplete gamma)."""
+    if x <= 0:
+        return 1.0
+    a, z = k / 2.0, x / 2.0
+    if z < a + 1:
+        term = total = 1.0 / a
+        n = a
+        for _ in range(1000):
+            n += 1
+            term *= z / n
+            total += term
+            if abs(term) < abs(total) * 1e-15:
+                break
+        lower = total * math.exp(-z + a * math.log(z) - math.lgamma(a))
+        return max(0.0, 1.0 - lower)
+    b = z + 1 - a
+    c = 1e300
+    d = 1.0 / b
+    h = d
+    for i in range(1, 1000):
+        an = -i * (i - a)
+        b += 2
+        d = an * d + b
+        d = 1e-300 if abs(d) < 1e-300 else d
+        c = b + an / c
+        c = 1e-300 if abs(c) < 1e-300 else c
+        d = 1.0 / d
+        delta = d * c
+        h *= delta
+        if abs(delta - 1) < 1e-15:
+            break
+    return min(1.0, math.exp(-z + a * math.log(z) - math.lgamma(a)) * h)
+
+
+def ljung_box(z: np.ndarray, lags: int) -> tuple[float, float]:
+    n = len(z)
+    e = z - z.mean()
+    den = e @ e
+    if den == 0 or n <= lags:
+        return math.nan, math.nan
+    stat = n * (n + 2) * sum((e[k:] @ e[:-k] / den) ** 2 / (n - k) for k in range(1, lags + 1))
+    return float(stat), chi2_sf(stat, lags)
+
+
+def jarque_bera(z: np.ndarray) -> tuple[float, float]:
+    n = len(z)
+    e = z - z.mean()
+    m2 = e @ e / n
+    if m2 == 0:
+        return math.nan, math.nan
+    skew = (e**3).mean() / m2**1.5
+    kurt = (e**4).mean() / m2**2
+    stat = n / 6.0 * (skew**2 + (kurt - 3) ** 2 / 4.0)
+    return float(stat), chi2_sf(stat, 2)
+
+
+def arch_lm(z: np.ndarray, lags: int) -> tuple[float, float]:
+    """Engle's LM test: n R^2 of z_t^2 on its ``lags`` lags."""
+    z2 = z * z
+    y = z2[lags:]
+    if len(y) <= lags + 1:
+        return math.nan, math.nan
+    X = np.column_stack([np.ones(len(y))] + [z2[lags - i : len(z2) - i] for i in range(1, lags + 1)])
+    coef, *_ = np.linalg.lstsq(X, y, rcond=None)
+    resid = y - X @ coef
+    tss = ((y - y.mean()) ** 2).sum()
+    if tss == 0:
+        return math.nan, math.nan
+    stat = len(y) * (1 - resid @ resid / tss)
+    return float(stat), chi2_sf(stat, lags)
+
+
+def numeric_hessian(f, x: np.ndarray, rel: float = 1e-4) -> np.ndarray:
+    k = len(x)
+    h = rel * np.maximum(np.abs(x), 1e-3)
+    H = np.zeros((k, k))
+    for i in range(k):
+        for j in range(i, k):
+            ei = np.zeros(k)
+            ej = np.zeros(k)
+            ei[i] = h[i]
+            ej[j] = h[j]
+            vals = [f(x + ei + ej), f(x + ei - ej), f(x - ei + ej), f(x - ei - ej)]
+            if max(vals) >= 1e299:  # a parameter on its bound has no two-sided curvature
+                H[i, j] = H[j, i] = math.nan
+                continue
+            H[i, j] = H[j, i] = (vals[0] - vals[1] - vals[2] + vals[3]) / (4 * h[i] * h[j])
+    return H

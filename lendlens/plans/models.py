@@ -1,0 +1,195 @@
+"""Model fits over every rate series: GARCH, AR-GARCH, ARMA order search, summaries.
+
+Spark computes the log returns (distinct rows, windows) and hands each series
+to one Python task with ``applyInPandas``; the fits are NumPy solvers from
+``operators.models``.  A series holds one value per calendar day, so a group
+is bounded by the calendar however many series the table grows to.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from lendlens.operators import models as mo
+from lendlens.operators import windows as wn
+from lendlens.plans.series import series_values
+
+AR_ORDER = 8
+
+
+def series_returns(spark: SparkSession, tables: str) -> DataFrame:
+    """(series_id, obs_date, x): defined log returns of consecutive non-null values."""
+    returns = wn.log_returns(series_values(spark, tables), ["series_id"], "obs_date", "value", out="x")
+    return returns.filter(F.col("x").isNotNull()).select("series_id", "obs_date", "x")
+
+
+def _by_series(df: DataFrame, fn, schema: str) -> DataFrame:
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("obs_date")
+        out = fn(pdf["series_id"].iloc[0], pdf["x"].to_numpy(dtype=float))
+        return pd.DataFrame(out) if out else pd.DataFrame(columns=[c.split()[0] for c in schema.split(", ")])
+
+    return df.groupBy("series_id").applyInPandas(run, schema)
+
+
+GARCH_SCHEMA = "series_id string, n_obs bigint, omega double, alpha double, beta double, loglik double, converged boolean"
+
+
+def fit_garch(spark: SparkSession, tables: str, min_obs: int = 50) -> DataFrame:
+    """Zero-mean Gaussian GARCH(1,1) per series with at least ``min_obs`` returns."""
+
+    def fit(sid, x):
+        if len(x) < min_obs:
+            return None
+        res = mo.fit_garch(x)
+        if res is None:
+            return None
+        o, a, b, ll, conv = res
+        return [{"series_id": sid, "n_obs": len(x), "omega": o, "alpha": a, "beta": b, "loglik": ll, "converged": conv}]
+
+    return _by_series(series_returns(spark, tables), fit, GARCH_SCHEMA)
+
+
+AR_GARCH_SCHEMA = (
+    "series_id string, n_obs bigint, intercept double, ar array<double>, omega double, alpha double, beta double, "
+    "loglik double, converged boolean"
+)
+
+
+def fit_ar_garch(spark: SparkSession, tables: str, min_obs: int = 60) -> DataFrame:
+    """Joint AR(8) mean with intercept and GARCH(1,1) variance per series."""
+
+    def fit(sid, x):
+        if len(x) < min_obs:
+            return None
+        res = mo.fit_ar_garch(x, AR_ORDER)
+        if res is None:
+            return None
+        coef, o, a, b, ll, conv = res
+        return [
+            {
+                "series_id": sid, "n_obs": len(x), "intercept": float(coef[0]), "ar": [float(c) for c in coef[1:]],
+                "omega": o, "alpha": a, "beta": b, "loglik": ll, "converged": conv,
+            }
+        ]
+
+    return _by_series(series_returns(spark, tables), fit, AR_GARCH_SCHEMA)
+
+
+SUMMARY_SCHEMA = (
+    "series_id string, term string, estimate double, std_error double, t_value double, p_value double, "
+    "n_obs bigint, loglik double, aic double, bic double, jarque_bera double, jarque_bera_p double, "
+    "ljung_box_10 double, ljung_box_10_p double, ljung_box_sq_10 double, ljung_box_sq_10_p double, "
+    "arch_lm_12 double, arch_lm_12_p double"
+)
+
+
+def summarize_ar_garch(sid: str, x: np.ndarray, p: int = AR_ORDER):
+    """Coefficient table and residual diagnostics of the AR(p)-GARCH(1,1) fit."""
+    res = mo.fit_ar_garch(x, p)
+    if res is None:
+        return None
+    coef, o, a, b, ll, _ = res
+    theta = np.concatenate([coef, [o, a, b]])
+    names = ["intercept"] + [f"ar{i}" for i in range(1, p + 1)] + ["omega", "alpha", "beta"]
+
+    def neg(th):
+        if th[-3] <= 0 or th[-2] < 0 or th[-1] < 0 or th[-2] + th[-1] >= 1:
+            return 1e300
+        y, X = mo.ar_design(x, p)
+        e = y - X @ th[: p + 1]
+        val = mo.garch_loglik(e, th[-3], th[-2], th[-1])
+        return -val if math.isfinite(val) else 1e300
+
+    hess = mo.numeric_hessian(neg, theta)
+    se = np.full(len(theta), np.nan)
+    inner = np.where(np.all(np.isfinite(hess), axis=1))[0]
+    try:
+        cov = np.linalg.inv(hess[np.ix_(inner, inner)])
+        se[inner] = np.sqrt(np.where(np.diag(cov) > 0, np.diag(cov), np.nan))
+    except np.linalg.LinAlgError:
+        pass
+    y, X = mo.ar_design(x, p)
+    e = y - X @ coef
+    h = np.empty(len(e))
+    h[0] = float(np.mean(e * e))
+    for t in range(1, len(e)):
+        h[t] = o + a * e[t - 1] ** 2 + b * h[t - 1]
+    z = e / np.sqrt(h)
+    k, n = len(theta), len(e)
+    jb, jb_p = mo.jarque_bera(z)
+    lb, lb_p = mo.ljung_box(z, 10)
+    lbs, lbs_p = mo.ljung_box(z * z, 10)
+    lm, lm_p = mo.arch_lm(z, 12)
+    shared = {
+        "n_obs": len(x), "loglik": ll, "aic": -2 * ll + 2 * k, "bic": -2 * ll + k * math.log(n),
+        "jarque_bera": jb, "jarque_bera_p": jb_p, "ljung_box_10": lb, "ljung_box_10_p": lb_p,
+        "ljung_box_sq_10": lbs, "ljung_box_sq_10_p": lbs_p, "arch_lm_12": lm, "arch_lm_12_p": lm_p,
+    }
+    rows = []
+    for name, est, s in zip(names, theta, se):
+        t = est / s if s and np.isfinite(s) and s > 0 else math.nan
+        rows.append({"series_id": sid, "term": name, "estimate": float(est), "std_error": float(s), "t_value": t,
+                     "p_value": 2 * mo.normal_sf(abs(t)) if math.isfinite(t) else math.nan, **shared})
+    return rows
+
+
+def model_summary(spark: SparkSession, tables: str, min_obs: int = 60) -> DataFrame:
+    """Coefficients with standard errors, t and p, criteria and residual tests per series."""
+    return _by_series(series_returns(spark, tables), lambda sid, x: summarize_ar_garch(sid, x) if len(x) >= min_obs else None, SUMMARY_SCHEMA)
+
+
+ARMA_TRACE_SCHEMA = (
+    "series_id string, p int, q int, n_obs bigint, ar array<double>, ma array<double>, sigma2 double, "
+    "loglik double, aic double"
+)
+
+
+def arma_grid(max_order: int = 10) -> list[tuple[int, int]]:
+    return [(p, q) for p in range(max_order + 1) for q in range(max_order + 1 - p)]
+
+
+def arma_trace(spark: SparkSession, tables: str, max_order: int = 10, min_obs: int = 30) -> DataFrame:
+    """Every candidate fit: one row per series and (p, q) with p + q <= max_order.
+
+    Each series' returns are copied once per candidate, so candidates of one
+    series run as separate groups on different tasks.
+    """
+    returns = series_returns(spark, tables)
+    counts = returns.groupBy("series_id").agg(F.count(F.lit(1)).alias("_n"))
+    eligible = returns.join(counts.filter(F.col("_n") >= min_obs), "series_id", "left_semi")
+    grid = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(q).alias("q")) for p, q in arma_grid(max_order)])
+    expanded = eligible.select("series_id", "obs_date", "x", F.explode(grid).alias("_c")).select(
+        "series_id", "obs_date", "x", F.col("_c.p").alias("p"), F.col("_c.q").alias("q")
+    )
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("obs_date")
+        x = pdf["x"].to_numpy(dtype=float)
+        p, q = int(pdf["p"].iloc[0]), int(pdf["q"].iloc[0])
+        phi, theta, s2, ll, _ = mo.fit_arma(x, p, q)
+        return pd.DataFrame([{
+            "series_id": pdf["series_id"].iloc[0], "p": p, "q": q, "n_obs": len(x), "ar": [float(v) for v in phi],
+            "ma": [float(v) for v in theta], "sigma2": float(s2), "loglik": float(ll), "aic": -2 * ll + 2 * (p + q + 1),
+        }])
+
+    return expanded.groupBy("series_id", "p", "q").applyInPandas(run, ARMA_TRACE_SCHEMA)
+
+
+def choose_arma(trace: DataFrame) -> DataFrame:
+    """Least AIC per series; AICs within 1e-6 relative tie, going to smaller p+q, then smaller p."""
+    w = Window.partitionBy("series_id")
+    best = trace.withColumn("_min", F.min("aic").over(w))
+    tied = best.filter(F.col("aic") <= F.col("_min") + F.abs(F.col("_min")) * 1e-6)
+    ranked = tied.withColumn("_r", F.row_number().over(w.orderBy(F.col("p") + F.col("q"), "p")))
+    return ranked.filter(F.col("_r") == 1).select("series_id", "n_obs", "p", "q", "ar", "ma", "sigma2", "loglik", "aic")
+
+
+def select_arma(spark: SparkSession, tables: str) -> DataFrame:
+    """Least-AIC zero-mean ARMA(p, q), p + q <= 10, per series of log returns."""
+    return choose_arma(arma_trace(spark, tables))

@@ -1,0 +1,99 @@
+"""Model fits: seeded recovery, brute-force likelihood checks and test statistics."""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pytest
+
+from lendlens.operators import models as mo
+from lendlens.plans import models as pm
+
+
+def _garch_path(n, omega, alpha, beta, seed):
+    rng = np.random.default_rng(seed)
+    x = np.zeros(n)
+    h = omega / (1 - alpha - beta)
+    for t in range(n):
+        if t:
+            h = omega + alpha * x[t - 1] ** 2 + beta * h
+        x[t] = rng.normal() * math.sqrt(h)
+    return x
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_garch_reaches_true_parameter_likelihood(seed):
+    x = _garch_path(500, 2e-5, 0.12, 0.8, seed)
+    o, a, b, ll, _ = mo.fit_garch(x)
+    assert ll >= mo.garch_loglik(x, 2e-5, 0.12, 0.8) - 1e-6
+    assert o > 0 and a >= 0 and b >= 0 and a + b < 1
+
+
+def test_garch_beats_grid_search_on_table_series(spark, small_dir):
+    returns = pm.series_returns(spark, small_dir).toPandas().sort_values(["series_id", "obs_date"])
+    fits = {r.series_id: r for r in pm.fit_garch(spark, small_dir).collect()}
+    long_enough = [(sid, grp) for sid, grp in returns.groupby("series_id") if len(grp) >= 50]
+    assert set(fits) == {sid for sid, _ in long_enough}
+    for sid, grp in long_enough[:3]:
+        x = grp["x"].to_numpy()
+        var = float(np.mean(x * x))
+        grid = max(
+            mo.garch_loglik(x, var * (1 - a - b), a, b)
+            for a in np.linspace(0.0, 0.5, 11)
+            for b in np.linspace(0.0, 0.95, 20)
+            if a + b < 0.999
+        )
+        assert fits[sid].loglik >= grid - 1e-4 * abs(grid)
+
+
+def test_ar_garch_at_least_two_step_fit():
+    rng = np.random.default_rng(5)
+    e = _garch_path(600, 1e-5, 0.1, 0.85, 11)
+    x = np.zeros(600)
+    for t in range(8, 600):
+        x[t] = 0.0005 + 0.3 * x[t - 1] - 0.2 * x[t - 2] + 0.1 * x[t - 8] + e[t]
+    coef, o, a, b, ll, _ = mo.fit_ar_garch(x, 8)
+    y, X = mo.ar_design(x, 8)
+    ols, *_ = np.linalg.lstsq(X, y, rcond=None)
+    two_step = mo.fit_garch(y - X @ ols)
+    assert ll >= two_step[3] - 1e-6
+    assert abs(coef[1] - 0.3) < 0.1 and rng is not None
+
+
+def _dense_arma_loglik(x, phi, theta):
+    """Exact likelihood from the full autocovariance matrix (sigma^2 concentrated)."""
+    n = len(x)
+    # autocovariances via the MA(infinity) weights
+    psi = np.zeros(2000)
+    psi[0] = 1.0
+    for j in range(1, 2000):
+        psi[j] = (theta[j - 1] if j - 1 < len(theta) else 0.0) + sum(
+            phi[i] * psi[j - 1 - i] for i in range(len(phi)) if j - 1 - i >= 0
+        )
+    gamma = np.array([psi[: 2000 - k] @ psi[k:] for k in range(n)])
+    S = gamma[np.abs(np.subtract.outer(np.arange(n), np.arange(n)))]
+    sign, logdet = np.linalg.slogdet(S)
+    quad = x @ np.linalg.solve(S, x)
+    s2 = quad / n
+    return -0.5 * (n * (math.log(2 * math.pi) + 1 + math.log(s2)) + logdet)
+
+
+@pytest.mark.parametrize("phi,theta", [([0.5], []), ([], [0.4]), ([0.3, -0.2], [0.25])])
+def test_kalman_likelihood_matches_dense_covariance(phi, theta):
+    x = np.random.default_rng(2).normal(size=120)
+    ll, _ = mo.arma_loglik(x, np.array(phi), np.array(theta))
+    assert ll == pytest.approx(_dense_arma_loglik(x, phi, theta), rel=1e-8)
+
+
+def test_chi_square_tail():
+    assert mo.chi2_sf(3.841458820694124, 1) == pytest.approx(0.05, abs=1e-6)
+    assert mo.chi2_sf(18.307038053275146, 10) == pytest.approx(0.05, abs=1e-6)
+    assert mo.chi2_sf(0.0, 3) == 1.0
+
+
+def test_model_summary_rows(spark, odd_dir):
+    rows = pm.model_summary(spark, odd_dir).collect()
+    terms = {r.term for r in rows}
+    assert {"intercept", "ar1", "ar8", "omega", "alpha", "beta"} <= terms
+    assert all(r.ljung_box_10_p is None or 0 <= r.ljung_box_10_p <= 1 for r in rows)

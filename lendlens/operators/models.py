@@ -150,6 +150,8 @@ def fit_ar_garch(x: np.ndarray, p: int = 8):
     if len(y) <= X.shape[1] + 3:
         return None
     coef, *_ = np.linalg.lstsq(X, y, rcond=None)
+    if not np.any(y - X @ coef):
+        return None
     g = None
     for _ in range(3):
         e = y - X @ coef

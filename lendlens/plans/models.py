@@ -47,8 +47,8 @@ def fit_garch(spark: SparkSession, tables: str, min_obs: int = 50) -> DataFrame:
         if len(x) < min_obs:
             return None
         res = mo.fit_garch(x)
-        if res is None:
-            return None
+        if res is None:  # all returns zero: the likelihood has no maximum
+            res = (None, None, None, None, False)
         o, a, b, ll, conv = res
         return [{"series_id": sid, "n_obs": len(x), "omega": o, "alpha": a, "beta": b, "loglik": ll, "converged": conv}]
 
@@ -68,8 +68,9 @@ def fit_ar_garch(spark: SparkSession, tables: str, min_obs: int = 60) -> DataFra
         if len(x) < min_obs:
             return None
         res = mo.fit_ar_garch(x, AR_ORDER)
-        if res is None:
-            return None
+        if res is None:  # residuals all zero: the likelihood has no maximum
+            return [{"series_id": sid, "n_obs": len(x), "intercept": None, "ar": None, "omega": None, "alpha": None,
+                     "beta": None, "loglik": None, "converged": False}]
         coef, o, a, b, ll, conv = res
         return [
             {

@@ -35,7 +35,9 @@ def test_garch_beats_grid_search_on_table_series(spark, small_dir):
     fits = {r.series_id: r for r in pm.fit_garch(spark, small_dir).collect()}
     long_enough = [(sid, grp) for sid, grp in returns.groupby("series_id") if len(grp) >= 50]
     assert set(fits) == {sid for sid, _ in long_enough}
-    for sid, grp in long_enough[:3]:
+    constant = [sid for sid, grp in long_enough if not grp["x"].any()]
+    assert all(fits[sid].loglik is None and not fits[sid].converged for sid in constant)
+    for sid, grp in [item for item in long_enough if item[0] not in constant][:3]:
         x = grp["x"].to_numpy()
         var = float(np.mean(x * x))
         grid = max(

@@ -46,3 +46,17 @@ def distinct_bids(tenders: DataFrame) -> DataFrame:
 
 CURRENT_LOANS_SQL = """SELECT * FROM loan_book
 QUALIFY row_number() OVER (PARTITION BY platform, loan_id ORDER BY crawled_at DESC) = 1"""
+
+
+def spread_groups(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition by ``keys`` into a fixed number of partitions.
+
+    Used before CPU-heavy per-group Python work (model fits): the input rows
+    are few, so adaptive execution would otherwise coalesce the shuffle into
+    one or two tasks and run every group serially.  An explicit partition
+    count is kept as given, and the following grouping reuses this
+    partitioning without another shuffle.
+    """
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(n, *keys)

@@ -41,9 +41,24 @@ def _usable(status: Column) -> Column:
     return status.isin("OK", "NA")
 
 
-def _indices(toks: Column, limit: int | None = None) -> Column:
-    n = F.size(toks) if limit is None else F.least(F.size(toks), F.lit(limit))
-    return F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+def _nulls(k) -> Column:
+    return F.array_repeat(F.lit(None).cast("string"), k)
+
+
+def shifted(toks: Column, k: int) -> Column:
+    """Array aligned with ``toks`` whose element i is token i-k (k > 0) or i+|k| (k < 0), else null.
+
+    Rules read neighbours from these aligned arrays through ``arrays_zip`` so
+    that lambdas only touch lambda variables: if the optimiser inlines the
+    tokenising expression, it is still evaluated a fixed number of times per
+    document, never once per token.
+    """
+    n = F.coalesce(F.size(toks), F.lit(0))
+    if k > 0:
+        return F.slice(F.concat(_nulls(k), toks), 1, n)
+    k = -k
+    tail = F.slice(toks, k + 1, F.greatest(n - k, F.lit(0)))
+    return F.concat(tail, F.array_repeat(F.lit(None).cast("string"), F.least(n, F.lit(k))))
 
 
 def _is_company(t: Column) -> Column:
@@ -51,20 +66,23 @@ def _is_company(t: Column) -> Column:
 
 
 def city_hits(toks: Column) -> Column:
-    """Hits among tokens 0..9 as structs (pos, city); a null city is an out-of-range hit."""
+    """Hits among tokens 0..9 as structs (pos, hit, city); a null city is an out-of-range hit."""
+    window = F.arrays_zip(
+        F.slice(toks, 1, 10).alias("t"), F.slice(shifted(toks, 1), 1, 10).alias("p1"), F.slice(shifted(toks, 2), 1, 10).alias("p2")
+    )
 
-    def at(i):
-        t = F.get(toks, i)
+    def at(x, i):
+        t = x["t"]
         full_paren = F.instr(t, "（")
         city = (
             F.when(t == "证", F.lit("NA"))
-            .when(F.get(toks, i - 1) == ")", F.get(toks, i - 2))
+            .when(x["p1"] == ")", x["p2"])
             .when(full_paren > 0, F.substring(t, full_paren + 1, 2))
             .otherwise(F.substring(t, 1, 2))
         )
         return F.struct(i.alias("pos"), ((t == "证") | _is_company(t)).alias("hit"), city.alias("city"))
 
-    return F.filter(F.transform(_indices(toks, 10), at), lambda x: x["hit"])
+    return F.filter(F.transform(window, at), lambda h: h["hit"])
 
 
 def city_of(toks: Column) -> Column:
@@ -72,27 +90,33 @@ def city_of(toks: Column) -> Column:
     return F.when(F.size(hits) > 0, F.element_at(hits, -1)["city"])
 
 
-def percents_of(toks: Column) -> Column:
+def percent_list(toks: Column) -> Column:
     """Each token containing '%' joined to the token before it, in order."""
-    found = F.filter(F.transform(_indices(toks), lambda i: F.when(F.get(toks, i).contains("%"), F.concat(F.coalesce(F.get(toks, i - 1), F.lit("")), F.get(toks, i)))), lambda s: s.isNotNull())
+    pairs = F.arrays_zip(toks.alias("t"), shifted(toks, 1).alias("p"))
+    joined = F.transform(pairs, lambda x: F.when(x["t"].contains("%"), F.concat(F.coalesce(x["p"], F.lit("")), x["t"])))
+    return F.filter(joined, lambda v: v.isNotNull())
+
+
+def percents_of(toks: Column) -> Column:
+    found = percent_list(toks)
     return F.when(F.size(found) > 0, F.array_join(found, ", "))
 
 
 def categories_of(toks: Column) -> Column:
     """Product-type phrases by the three token rules, joined by ', '."""
+    pairs = F.arrays_zip(toks.alias("t"), shifted(toks, -1).alias("n"))
 
-    def step(acc, i):
-        t = F.get(toks, i)
+    def step(acc, x):
+        t = x["t"]
         after_type = F.substring(t, F.instr(t, "型") + 2, 1 << 20)
-        nxt = F.get(toks, i + 1)
         return (
             F.when(t.contains("产品类型"), F.concat(acc, F.array(after_type)))
             .when(t.contains("类") & (F.size(acc) == 0), F.concat(acc, F.array(t)))
-            .when(t.contains("品种") & nxt.isNotNull(), F.concat(acc, F.array(nxt)))
+            .when(t.contains("品种") & x["n"].isNotNull(), F.concat(acc, F.array(x["n"])))
             .otherwise(acc)
         )
 
-    found = F.aggregate(_indices(toks), F.array().cast("array<string>"), step)
+    found = F.aggregate(pairs, F.array().cast("array<string>"), step)
     return F.when(F.size(found) > 0, F.array_join(found, ", "))
 
 
@@ -184,13 +208,15 @@ UNIT_TOKEN = r"^(亿元|万元|元)"
 
 def purchase_candidates(toks: Column) -> Column:
     """Candidate amounts (yuan, -pos, text): a number beside a cue phrase, then a unit."""
+    quads = F.arrays_zip(
+        toks.alias("a"), shifted(toks, -1).alias("b"), shifted(toks, -2).alias("c"), shifted(toks, 1).alias("before")
+    )
 
-    def at(j):
-        a, b, c = F.get(toks, j), F.get(toks, j + 1), F.get(toks, j + 2)
-        before = F.coalesce(F.get(toks, j - 1), F.lit(""))
+    def at(x, j):
+        a, b, c = x["a"], x["b"], x["c"]
+        before = F.coalesce(x["before"], F.lit(""))
         cue = (
-            F.lit(False)
-            | a.endswith(PURCHASE_CUE_ENDINGS[0])
+            a.endswith(PURCHASE_CUE_ENDINGS[0])
             | a.endswith(PURCHASE_CUE_ENDINGS[1])
             | a.endswith(PURCHASE_CUE_ENDINGS[2])
             | a.endswith(PURCHASE_CUE_ENDINGS[3])
@@ -202,7 +228,7 @@ def purchase_candidates(toks: Column) -> Column:
         ok = cue & b.rlike("^[0-9]") & (unit != "")
         return F.when(ok, F.struct(parse_amount(b, unit).alias("yuan"), (-j).alias("neg_pos"), F.concat(b, unit).alias("text")))
 
-    return F.filter(F.transform(_indices(toks), at), lambda x: x.isNotNull() & x["yuan"].isNotNull())
+    return F.filter(F.transform(quads, at), lambda x: x.isNotNull() & x["yuan"].isNotNull())
 
 
 def extract_purchase(spark: SparkSession, tables: str) -> DataFrame:
@@ -248,7 +274,7 @@ def mining_status_counts(spark: SparkSession, tables: str) -> DataFrame:
     toks = F.col("tokens")
     st = F.col("doc_status")
     usable = _usable(st)
-    no_city = F.size(city_hits(toks)) == 0
+    no_city = ~F.exists(F.slice(toks, 1, 10), lambda t: (t == "证") | _is_company(t))
     no_percent = ~F.exists(toks, lambda t: t.contains("%"))
     no_category = ~F.exists(toks, lambda t: t.contains("产品类型") | t.contains("类") | t.contains("品种"))
 
@@ -267,14 +293,14 @@ def mining_status_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def widen_percents(spark: SparkSession, tables: str) -> DataFrame:
-    """Each document's percentages spread over padded columns percent_1..percent_K."""
+    """Each document's percentages spread over padded columns percent_1..percent_K.
+
+    K, the longest list, is measured first (one aggregate), since the output
+    schema depends on it.
+    """
     docs = tokenized(spark, tables)
-    usable = _usable(F.col("doc_status"))
-    lists = docs.select(
-        "doc_id",
-        F.when(usable, F.filter(F.transform(_indices(F.col("tokens")), lambda i: F.when(F.get(F.col("tokens"), i).contains("%"), F.concat(F.coalesce(F.get(F.col("tokens"), i - 1), F.lit("")), F.get(F.col("tokens"), i)))), lambda s: s.isNotNull())).alias("_p"),
-    )
-    width = lists.select(F.max(F.size("_p"))).scalar() or 0
+    lists = docs.select("doc_id", F.when(_usable(F.col("doc_status")), percent_list(F.col("tokens"))).alias("_p"))
+    width = lists.agg(F.max(F.size("_p"))).first()[0] or 0
     return lists.select("doc_id", *[F.get("_p", i).alias(f"percent_{i + 1}") for i in range(max(width, 0))])
 
 

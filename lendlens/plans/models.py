@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlens.operators import models as mo
+from lendlens.operators.current import spread_groups
 from lendlens.operators import windows as wn
 from lendlens.plans.series import series_values
 
@@ -179,7 +180,7 @@ def arma_trace(spark: SparkSession, tables: str, max_order: int = 10, min_obs: i
             "ma": [float(v) for v in theta], "sigma2": float(s2), "loglik": float(ll), "aic": -2 * ll + 2 * (p + q + 1),
         }])
 
-    return expanded.groupBy("series_id", "p", "q").applyInPandas(run, ARMA_TRACE_SCHEMA)
+    return spread_groups(expanded, ["series_id", "p", "q"]).groupBy("series_id", "p", "q").applyInPandas(run, ARMA_TRACE_SCHEMA)
 
 
 def choose_arma(trace: DataFrame) -> DataFrame:

@@ -12,14 +12,21 @@ from pyspark.sql import functions as F
 
 from lendlens.operators import stats
 from lendlens.operators import windows as wn
+from lendlens.operators.current import spread_groups
 from lendlens.sources.tables import read_table
 
 KEY = ["series_id"]
 
 
 def series_points(spark: SparkSession, tables: str) -> DataFrame:
-    """One row per (series_id, obs_date); the value may be null."""
-    return read_table(spark, tables, "rate_series").dropDuplicates(["series_id", "obs_date"])
+    """One row per (series_id, obs_date); the value may be null.
+
+    The table is hash-partitioned by series once, with an explicit partition
+    count: the dedupe, every window and every per-series fit then reuse that
+    partitioning, and adaptive execution cannot collapse the CPU-heavy
+    per-series work into a single task.
+    """
+    return spread_groups(read_table(spark, tables, "rate_series"), KEY).dropDuplicates(["series_id", "obs_date"])
 
 
 def series_values(spark: SparkSession, tables: str) -> DataFrame:

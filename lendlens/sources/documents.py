@@ -1,0 +1,48 @@
+"""Decoding stored document binaries into text.
+
+The decoder is injected: any callable taking the bytes and an optional list
+of 0-based page numbers and returning the text (pages joined by a form feed),
+raising when the file cannot be read.  Decoding runs in ``mapInPandas`` on
+Arrow batches; a file that fails to decode gets status 'unreadable' and a
+null text instead of failing the task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+
+Decoder = Callable[[bytes, Sequence[int] | None], str]
+
+TEXT_SCHEMA = "doc_id bigint, status string, n_pages int, text string"
+PAGE_BREAK = "\f"
+
+
+def plain_text_decoder(content: bytes, pages: Sequence[int] | None = None) -> str:
+    """Decoder for UTF-8 text files whose pages are separated by form feeds."""
+    text = content.decode("utf-8")
+    if pages is None:
+        return text
+    parts = text.split(PAGE_BREAK)
+    return PAGE_BREAK.join(parts[i] for i in pages if 0 <= i < len(parts))
+
+
+def documents_to_text(binaries: DataFrame, decoder: Decoder = plain_text_decoder, pages: Sequence[int] | None = None) -> DataFrame:
+    """Text of every document (all pages, or the chosen ``pages``), with a status."""
+
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for doc_id, content in zip(pdf["doc_id"], pdf["content"]):
+                try:
+                    if content is None:
+                        raise ValueError("no content")
+                    text = decoder(bytes(content), pages)
+                    out.append((doc_id, "ok", text.count(PAGE_BREAK) + 1, text))
+                except Exception:  # an unreadable file is reported, not raised
+                    out.append((doc_id, "unreadable", None, None))
+            yield pd.DataFrame(out, columns=["doc_id", "status", "n_pages", "text"])
+
+    return binaries.select("doc_id", "content").mapInPandas(run, TEXT_SCHEMA)

@@ -1,0 +1,105 @@
+"""Reading the first sheet of spreadsheet workbooks (.xlsx) from a folder.
+
+Spark lists and reads the files (``binaryFile``); each workbook is unpacked
+with the standard library (``zipfile`` and ``xml.etree``) inside
+``mapInPandas``.  The first row is the header; every cell comes back as text
+in long form (path, row, column name, value), which callers pivot or cast
+with Spark.  Long form keeps the output schema fixed whatever headers the
+files carry.
+"""
+
+from __future__ import annotations
+
+import io
+import re
+import zipfile
+import xml.etree.ElementTree as ET
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+CELLS_SCHEMA = "path string, row int, col int, header string, value string"
+
+
+def _col_index(ref: str) -> int:
+    letters = re.match(r"[A-Z]+", ref).group(0)
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _first_sheet_path(zf: zipfile.ZipFile) -> str:
+    book = ET.fromstring(zf.read("xl/workbook.xml"))
+    first = book.find("m:sheets/m:sheet", NS)
+    rid = first.get(REL_NS)
+    rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
+    for rel in rels:
+        if rel.get("Id") == rid:
+            target = rel.get("Target")
+            return target.lstrip("/") if target.startswith("/") else "xl/" + target
+    return "xl/worksheets/sheet1.xml"
+
+
+def sheet_rows(content: bytes) -> list[list[str | None]]:
+    """Cell texts of the first sheet, row by row (missing cells are None)."""
+    zf = zipfile.ZipFile(io.BytesIO(content))
+    shared = []
+    if "xl/sharedStrings.xml" in zf.namelist():
+        for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).findall("m:si", NS):
+            shared.append("".join(t.text or "" for t in si.iter(f"{{{NS['m']}}}t")))
+    sheet = ET.fromstring(zf.read(_first_sheet_path(zf)))
+    rows = []
+    for row in sheet.findall("m:sheetData/m:row", NS):
+        cells: dict[int, str | None] = {}
+        for c in row.findall("m:c", NS):
+            kind = c.get("t")
+            v = c.find("m:v", NS)
+            if kind == "s" and v is not None:
+                value = shared[int(v.text)]
+            elif kind == "inlineStr":
+                value = "".join(t.text or "" for t in c.iter(f"{{{NS['m']}}}t"))
+            else:
+                value = v.text if v is not None else None
+            cells[_col_index(c.get("r"))] = value
+        width = max(cells) + 1 if cells else 0
+        rows.append([cells.get(i) for i in range(width)])
+    return rows
+
+
+def workbook_cells(files: DataFrame) -> DataFrame:
+    """Long-form cells (path, row, col, header, value) of the first sheet of each file."""
+
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for path, content in zip(pdf["path"], pdf["content"]):
+                try:
+                    rows = sheet_rows(bytes(content))
+                except (zipfile.BadZipFile, KeyError, ET.ParseError):
+                    continue  # not a workbook: skipped, the folder may hold other files
+                if not rows:
+                    continue
+                header = rows[0]
+                for r, values in enumerate(rows[1:], start=1):
+                    for c, value in enumerate(values):
+                        name = header[c] if c < len(header) else None
+                        out.append((path, r, c, name, value))
+            yield pd.DataFrame(out, columns=["path", "row", "col", "header", "value"])
+
+    return files.select("path", "content").mapInPandas(run, CELLS_SCHEMA)
+
+
+def read_workbooks(spark: SparkSession, folder: str, columns: list[str], glob: str = "*.xlsx") -> DataFrame:
+    """First sheet of each workbook in ``folder`` as rows of ``columns`` (text), plus the path.
+
+    Cells are pivoted on the header names given, so the result has a fixed
+    schema; extra columns in a file are ignored and missing ones are null.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
+    cells = workbook_cells(files).filter(F.col("header").isin(columns))
+    wide = cells.groupBy("path", "row").pivot("header", columns).agg(F.first("value"))
+    return wide.select("path", "row", *columns)

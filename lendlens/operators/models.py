@@ -374,3 +374,234 @@ def numeric_hessian(f, x: np.ndarray, rel: float = 1e-4) -> np.ndarray:
                 continue
             H[i, j] = H[j, i] = (vals[0] - vals[1] - vals[2] + vals[3]) / (4 * h[i] * h[j])
     return H
+
+
+# ---- batched exact ARMA search ------------------------------------------------
+
+
+def coef_to_pacf(phi: np.ndarray) -> np.ndarray | None:
+    """Inverse of ``_pacf_to_coef``; None when the polynomial is not stationary."""
+    a = np.array(phi, dtype=float)
+    out = np.zeros(len(a))
+    for j in range(len(a) - 1, -1, -1):
+        r = a[j]
+        if abs(r) >= 1:
+            return None
+        out[j] = r
+        if j:
+            a = (a[:j] + r * a[:j][::-1]) / (1 - r * r)
+    return out
+
+
+def _stationary_cov(T: np.ndarray, Q: np.ndarray) -> np.ndarray:
+    """Sum of T^j Q T'^j over j >= 0 by doubling, for a batch of transitions."""
+    S, A = Q.copy(), T.copy()
+    for _ in range(64):
+        S = S + A @ S @ A.transpose(0, 2, 1)
+        A = A @ A
+        if np.max(np.abs(A)) < 1e-14:
+            break
+    return S
+
+
+def arma_innovations_batch(x: np.ndarray, phi: np.ndarray, theta: np.ndarray):
+    """Exact innovations of zero-mean ARMA models for a batch of coefficient rows.
+
+    ``phi`` (B, maxp) and ``theta`` (B, maxq) are zero-padded, so models of
+    different orders share one state size.  Returns (v, F): prediction errors
+    and their variances (unit innovation variance), each (B, n).  The
+    transition is a companion matrix, so its products are shifts plus one
+    outer product, O(r^2) per step instead of O(r^3).
+    """
+    B, maxp = phi.shape
+    maxq = theta.shape[1]
+    r = max(maxp, maxq + 1)
+    n = len(x)
+    ph = np.zeros((B, r))
+    ph[:, :maxp] = phi
+    T = np.zeros((B, r, r))
+    T[:, :, 0] = ph
+    T[:, : r - 1, 1:] += np.eye(r - 1)
+    R = np.zeros((B, r))
+    R[:, 0] = 1.0
+    R[:, 1 : maxq + 1] = theta
+    Q = R[:, :, None] * R[:, None, :]
+    P = _stationary_cov(T, Q)
+
+    def t_vec(a):
+        out = ph * a[:, :1]
+        out[:, :-1] += a[:, 1:]
+        return out
+
+    def t_p_tt(M):
+        left = ph[:, :, None] * M[:, 0:1, :]
+        left[:, :-1, :] += M[:, 1:, :]
+        out = left[:, :, 0:1] * ph[:, None, :]
+        out[:, :, :-1] += left[:, :, 1:]
+        return out
+
+    def t_vec_sub(a, idx):
+        out = ph[idx] * a[:, :1]
+        out[:, :-1] += a[:, 1:]
+        return out
+
+    def t_p_tt_sub(M, idx):
+        phs = ph[idx]
+        left = phs[:, :, None] * M[:, 0:1, :]
+        left[:, :-1, :] += M[:, 1:, :]
+        out = left[:, :, 0:1] * phs[:, None, :]
+        out[:, :, :-1] += left[:, :, 1:]
+        return out
+
+    a = np.zeros((B, r))
+    V = np.empty((B, n))
+    F = np.empty((B, n))
+    f = P[:, 0, 0].copy()
+    K = t_vec(P[:, :, 0]) / f[:, None]
+    moving = np.arange(B)  # candidates whose filter covariance has not settled yet
+    for t in range(n):
+        v = x[t] - a[:, 0]
+        V[:, t], F[:, t] = v, f
+        a = t_vec(a) + K * v[:, None]
+        if len(moving):
+            Pm, fm, Km = P[moving], f[moving], K[moving]
+            P_new = t_p_tt_sub(Pm, moving) + Q[moving] - Km[:, :, None] * Km[:, None, :] * fm[:, None, None]
+            still = np.max(np.abs(P_new - Pm), axis=(1, 2)) >= 1e-10
+            P[moving] = P_new
+            f[moving] = P_new[:, 0, 0]
+            K[moving] = t_vec_sub(P_new[:, :, 0], moving) / P_new[:, 0, 0][:, None]
+            moving = moving[still]
+    return V, F
+
+
+def _loglik_from(V: np.ndarray, F: np.ndarray):
+    n = V.shape[1]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        sigma2 = np.sum(V * V / F, axis=1) / n
+        ll = -0.5 * (n * (LOG_2PI + 1.0 + np.log(sigma2)) + np.sum(np.log(F), axis=1))
+    return ll, sigma2
+
+
+def _scaled_residuals(V: np.ndarray, F: np.ndarray) -> np.ndarray:
+    """Residuals whose sum of squares is monotone in the concentrated likelihood."""
+    n = V.shape[1]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        scale = np.exp(np.sum(np.log(F), axis=1) / (2 * n))
+        return V / np.sqrt(F) * scale[:, None]
+
+
+def _coefs(U: np.ndarray, orders: np.ndarray, maxp: int, maxq: int):
+    B = len(U)
+    phi = np.zeros((B, maxp))
+    theta = np.zeros((B, maxq))
+    for b in range(B):
+        p, q = orders[b]
+        if p:
+            phi[b, :p] = _pacf_to_coef(np.tanh(U[b, :p]))
+        if q:
+            theta[b, :q] = -_pacf_to_coef(np.tanh(U[b, maxp : maxp + q]))
+    return phi, theta
+
+
+def _hannan_rissanen(x: np.ndarray, p: int, q: int, resid: np.ndarray, m: int):
+    """Starting coefficients from a regression on lagged values and long-AR residuals."""
+    if p + q == 0:
+        return np.zeros(0), np.zeros(0)
+    start = m + q
+    y = x[start:]
+    if len(y) <= p + q + 1:
+        return np.zeros(p), np.zeros(q)
+    cols = [x[start - i : len(x) - i] for i in range(1, p + 1)] + [resid[start - j : len(x) - j] for j in range(1, q + 1)]
+    coef, *_ = np.linalg.lstsq(np.column_stack(cols), y, rcond=None)
+    return coef[:p], coef[p:]
+
+
+def _to_unconstrained(values: np.ndarray, sign: float) -> np.ndarray:
+    pac = coef_to_pacf(sign * values) if len(values) else np.zeros(0)
+    if pac is None:
+        pac = np.zeros(len(values))
+    return np.arctanh(np.clip(pac, -0.95, 0.95))
+
+
+def fit_arma_orders(x: np.ndarray, orders: list[tuple[int, int]], max_iter: int = 60):
+    """Exact ML fits of zero-mean ARMA(p, q) for every order at once.
+
+    All candidates advance together through Levenberg-Marquardt steps on the
+    residuals of the exact (Kalman) likelihood; each keeps its own damping and
+    stops on its own.  Returns a list of (p, q, phi, theta, sigma2, loglik).
+    """
+    x = np.asarray(x, dtype=float)
+    n = len(x)
+    maxp = max(1, max(p for p, _ in orders))
+    maxq = max(1, max(q for _, q in orders))
+    width = maxp + maxq
+    ords = np.array(orders)
+    C = len(orders)
+    m = max(1, min(int(10 * math.log10(max(n, 10))), n // 4))
+    long_ar, *_ = np.linalg.lstsq(np.column_stack([x[m - i : n - i] for i in range(1, m + 1)]), x[m:], rcond=None)
+    resid = np.zeros(n)
+    resid[m:] = x[m:] - np.column_stack([x[m - i : n - i] for i in range(1, m + 1)]) @ long_ar
+    U = np.zeros((C, width))
+    active = []
+    for c, (p, q) in enumerate(orders):
+        phi0, theta0 = _hannan_rissanen(x, p, q, resid, m)
+        U[c, :p] = _to_unconstrained(phi0, 1.0)
+        U[c, maxp : maxp + q] = _to_unconstrained(theta0, -1.0)
+        active.append(list(range(p)) + list(range(maxp, maxp + q)))
+
+    def evaluate(Ub, ob):
+        V, F = arma_innovations_batch(x, *_coefs(Ub, ob, maxp, maxq))
+        res = _scaled_residuals(V, F)
+        ss = np.sum(res * res, axis=1)
+        ss[~np.isfinite(ss)] = np.inf
+        return res, ss
+
+    res, ss = evaluate(U, ords)
+    lam = np.full(C, 1e-3)
+    done = np.array([len(a) == 0 for a in active])
+    for _ in range(max_iter):
+        todo = [c for c in range(C) if not done[c]]
+        if not todo:
+            break
+        rows, owners, cols, steps = [], [], [], []
+        for c in todo:
+            for j in active[c]:
+                h = 1e-6 * max(1.0, abs(U[c, j]))
+                u = U[c].copy()
+                u[j] += h
+                rows.append(u)
+                owners.append(c)
+                cols.append(j)
+                steps.append(h)
+        Rp, _ = evaluate(np.array(rows), ords[owners])
+        trial = U[todo].copy()
+        k = 0
+        for i, c in enumerate(todo):
+            kc = len(active[c])
+            J = (Rp[k : k + kc] - res[c]) / np.array(steps[k : k + kc])[:, None]
+            k += kc
+            J[~np.isfinite(J)] = 0.0
+            A = J @ J.T
+            g = J @ res[c]
+            try:
+                delta = np.linalg.solve(A + lam[c] * np.diag(np.diag(A) + 1e-12), -g)
+            except np.linalg.LinAlgError:
+                delta = np.zeros(kc)
+            trial[i, active[c]] = U[c, active[c]] + delta
+        t_res, t_ss = evaluate(trial, ords[todo])
+        for i, c in enumerate(todo):
+            if t_ss[i] < ss[c]:
+                gain = (ss[c] - t_ss[i]) / max(ss[c], 1e-300)
+                step = np.max(np.abs(trial[i] - U[c]))
+                U[c], res[c], ss[c] = trial[i], t_res[i], t_ss[i]
+                lam[c] = max(lam[c] / 3.0, 1e-12)
+                if gain < 1e-11 or step < 1e-9:
+                    done[c] = True
+            else:
+                lam[c] *= 4.0
+                if lam[c] > 1e12:
+                    done[c] = True
+    phi, theta = _coefs(U, ords, maxp, maxq)
+    V, F = arma_innovations_batch(x, phi, theta)
+    ll, sigma2 = _loglik_from(V, F)
+    return [(p, q, phi[c, :p], theta[c, :q], float(sigma2[c]), float(ll[c])) for c, (p, q) in enumerate(orders)]

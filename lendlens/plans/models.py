@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlens.operators import models as mo
-from lendlens.operators.current import spread_groups
 from lendlens.operators import windows as wn
 from lendlens.plans.series import series_values
 
@@ -159,35 +158,30 @@ def arma_grid(max_order: int = 10) -> list[tuple[int, int]]:
 def arma_trace(spark: SparkSession, tables: str, max_order: int = 10, min_obs: int = 30) -> DataFrame:
     """Every candidate fit: one row per series and (p, q) with p + q <= max_order.
 
-    Each series' returns are copied once per candidate, so candidates of one
-    series run as separate groups on different tasks.
+    One task fits all candidates of a series together (the exact likelihoods
+    of all orders are evaluated as one batch), and series spread over tasks.
     """
-    returns = series_returns(spark, tables)
-    counts = returns.groupBy("series_id").agg(F.count(F.lit(1)).alias("_n"))
-    eligible = returns.join(counts.filter(F.col("_n") >= min_obs), "series_id", "left_semi")
-    grid = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(q).alias("q")) for p, q in arma_grid(max_order)])
-    expanded = eligible.select("series_id", "obs_date", "x", F.explode(grid).alias("_c")).select(
-        "series_id", "obs_date", "x", F.col("_c.p").alias("p"), F.col("_c.q").alias("q")
-    )
+    orders = arma_grid(max_order)
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("obs_date")
-        x = pdf["x"].to_numpy(dtype=float)
-        p, q = int(pdf["p"].iloc[0]), int(pdf["q"].iloc[0])
-        phi, theta, s2, ll, _ = mo.fit_arma(x, p, q)
-        return pd.DataFrame([{
-            "series_id": pdf["series_id"].iloc[0], "p": p, "q": q, "n_obs": len(x), "ar": [float(v) for v in phi],
-            "ma": [float(v) for v in theta], "sigma2": float(s2), "loglik": float(ll), "aic": -2 * ll + 2 * (p + q + 1),
-        }])
+    def fit(sid, x):
+        if len(x) < min_obs:
+            return None
+        if not np.any(x):  # all returns zero: no likelihood maximum, reported as white noise
+            return [{"series_id": sid, "p": 0, "q": 0, "n_obs": len(x), "ar": [], "ma": [], "sigma2": 0.0, "loglik": None, "aic": None}]
+        return [
+            {"series_id": sid, "p": p, "q": q, "n_obs": len(x), "ar": [float(v) for v in phi], "ma": [float(v) for v in theta],
+             "sigma2": s2, "loglik": ll, "aic": -2 * ll + 2 * (p + q + 1) if math.isfinite(ll) else None}
+            for p, q, phi, theta, s2, ll in mo.fit_arma_orders(x, orders, max_iter=100)
+        ]
 
-    return spread_groups(expanded, ["series_id", "p", "q"]).groupBy("series_id", "p", "q").applyInPandas(run, ARMA_TRACE_SCHEMA)
+    return _by_series(series_returns(spark, tables), fit, ARMA_TRACE_SCHEMA)
 
 
 def choose_arma(trace: DataFrame) -> DataFrame:
     """Least AIC per series; AICs within 1e-6 relative tie, going to smaller p+q, then smaller p."""
     w = Window.partitionBy("series_id")
     best = trace.withColumn("_min", F.min("aic").over(w))
-    tied = best.filter(F.col("aic") <= F.col("_min") + F.abs(F.col("_min")) * 1e-6)
+    tied = best.filter(F.col("_min").isNull() | (F.col("aic") <= F.col("_min") + F.abs(F.col("_min")) * 1e-6))
     ranked = tied.withColumn("_r", F.row_number().over(w.orderBy(F.col("p") + F.col("q"), "p")))
     return ranked.filter(F.col("_r") == 1).select("series_id", "n_obs", "p", "q", "ar", "ma", "sigma2", "loglik", "aic")
 

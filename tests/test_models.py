@@ -99,3 +99,26 @@ def test_model_summary_rows(spark, odd_dir):
     terms = {r.term for r in rows}
     assert {"intercept", "ar1", "ar8", "omega", "alpha", "beta"} <= terms
     assert all(r.ljung_box_10_p is None or 0 <= r.ljung_box_10_p <= 1 for r in rows)
+
+
+def test_arma_search_matches_simplex_fits_on_low_orders():
+    rng = np.random.default_rng(4)
+    e = rng.normal(size=460)
+    x = np.zeros(460)
+    for t in range(2, 460):
+        x[t] = 0.4 * x[t - 1] - 0.2 * x[t - 2] + e[t] + 0.3 * e[t - 1]
+    x = x[60:] * 0.01
+    orders = [(1, 0), (0, 1), (1, 1), (2, 1)]
+    fits = {(p, q): ll for p, q, _, _, _, ll in mo.fit_arma_orders(x, orders, max_iter=100)}
+    for p, q in orders:
+        simplex = mo.fit_arma(x, p, q)[3]
+        assert fits[(p, q)] >= simplex - 1e-4 * abs(simplex)
+
+
+def test_choose_arma_prefers_smaller_orders_on_ties(spark):
+    rows = [("s", 1, 0, 1.0), ("s", 0, 1, 1.0 + 1e-9), ("s", 2, 0, 5.0), ("t", 0, 0, None)]
+    trace = spark.createDataFrame(
+        [(s, p, q, 100, [], [], 1.0, None if a is None else -a / 2, a) for s, p, q, a in rows], pm.ARMA_TRACE_SCHEMA
+    )
+    got = {r.series_id: (r.p, r.q) for r in pm.choose_arma(trace).collect()}
+    assert got == {"s": (0, 1), "t": (0, 0)}

@@ -187,3 +187,93 @@ def profile_fields(pages: DataFrame) -> DataFrame:
     return found.select(
         "page_id", "url", *[trim_unicode(F.get(F.col(name), 0)).alias(name) for name in PROFILE_FIELDS]
     )
+
+
+def feed_table_listing(lists: DataFrame, details: DataFrame) -> DataFrame:
+    """Loans from table list pages whose ``td.ui-size14`` cells alternate rate and
+    maturity, with amount, date sentence and purpose from each loan's detail page.
+
+    Cells and anchors are read per page in document order and paired by
+    position within that page (cell 2i is the i-th loan's rate, 2i+1 its
+    maturity), so a page never shifts values onto another page's loans.
+    """
+    found = html_fields(
+        lists, ["page_id", "fetched_at"], {"cells": "td.ui-size14", "hrefs": "td.invest-title a@href", "titles": "td.invest-title a@title"}
+    )
+    items = found.select("page_id", "fetched_at", "cells", "titles", F.posexplode("hrefs").alias("pos", "href"))
+    rows = items.select(
+        F.regexp_extract("href", r"/loan/([^/?#]+)", 1).alias("loan_id"),
+        trim_unicode(F.get(F.col("titles"), F.col("pos"))).alias("title"),
+        parse_rate(F.get(F.col("cells"), F.col("pos") * 2)).alias("rate"),
+        F.regexp_extract(F.get(F.col("cells"), F.col("pos") * 2 + 1), r"([0-9]+)", 1).try_cast("int").alias("maturity_months"),
+        "fetched_at",
+        "page_id",
+        "pos",
+    ).filter(F.col("loan_id") != "")
+    listing = latest_by_struct(rows, ["loan_id"], ["fetched_at", "page_id", "pos"]).drop("fetched_at", "page_id", "pos")
+    parts = html_fields(
+        details, ["page_id", "url", "fetched_at"], {"money": "p.text span.span", "dated": "p.uimb10", "items": "li.item span.span"}
+    )
+    detail = latest_by_struct(
+        parts.select(
+            F.regexp_extract("url", r"/loan/([^/?#]+)", 1).alias("loan_id"),
+            parse_yuan(F.get(F.col("money"), 0)).alias("amount"),
+            date_from_text(F.get(F.col("dated"), 0)).alias("issue_date"),
+            trim_unicode(F.get(F.col("items"), 9)).alias("use"),
+            "fetched_at",
+            "page_id",
+        ),
+        ["loan_id"],
+        ["fetched_at", "page_id"],
+    ).drop("fetched_at", "page_id").withColumn("detail_status", F.lit("ok"))
+    joined = listing.join(detail, "loan_id", "left")
+    return joined.select(
+        "loan_id", "issue_date", "amount", "rate", "maturity_months", "title", "use",
+        F.coalesce(F.col("detail_status"), F.lit("missing")).alias("detail_status"),
+    )
+
+
+def feed_plan_listing(lists: DataFrame, details: DataFrame) -> DataFrame:
+    """Loans of every product of a site sharing one plan layout, stacked.
+
+    ``lists`` carries a ``product`` column.  Amounts are listed in 万元 and
+    returned both as written (``amount_wan``) and in exact yuan; the issue
+    date comes from the third ``li.left_bottom`` of the loan's detail page.
+    """
+    plans = html_records(
+        lists,
+        ["page_id", "fetched_at", "product"],
+        "div.plan",
+        {"title": "p.tit", "rate": "dl.rate dt", "term": "dl.date dt", "money": "dl.money dt", "href": "div.tit_w a@href"},
+    )
+    wan = F.regexp_extract(F.regexp_replace(F.col("money"), ",", ""), r"([0-9]+(?:\.[0-9]+)?)", 1)
+    rows = plans.select(
+        "product",
+        F.regexp_extract("href", r"/plan/([^/?#]+)", 1).alias("loan_id"),
+        trim_unicode(F.col("title")).alias("title"),
+        parse_rate(F.col("rate")).alias("rate"),
+        F.regexp_extract(F.col("term"), r"([0-9]+)", 1).try_cast("int").alias("maturity_months"),
+        F.when(wan != "", wan.try_cast("decimal(26,6)")).alias("amount_wan"),
+        "fetched_at",
+        "page_id",
+        "pos",
+    ).filter(F.col("loan_id") != "")
+    listing = latest_by_struct(rows, ["product", "loan_id"], ["fetched_at", "page_id", "pos"]).drop("fetched_at", "page_id", "pos")
+    parts = html_fields(details, ["page_id", "url", "fetched_at"], {"bottom": "li.left_bottom span"})
+    detail = latest_by_struct(
+        parts.select(
+            F.regexp_extract("url", r"/plan/([^/?#]+)", 1).alias("loan_id"),
+            date_from_text(F.get(F.col("bottom"), 2)).alias("issue_date"),
+            "fetched_at",
+            "page_id",
+        ),
+        ["loan_id"],
+        ["fetched_at", "page_id"],
+    ).drop("fetched_at", "page_id").withColumn("detail_status", F.lit("ok"))
+    joined = listing.join(detail, "loan_id", "left")
+    return joined.select(
+        "product", "loan_id", "issue_date", "amount_wan",
+        (F.col("amount_wan") * F.lit(10000)).cast("decimal(20,2)").alias("amount"),
+        "rate", "maturity_months", "title",
+        F.coalesce(F.col("detail_status"), F.lit("missing")).alias("detail_status"),
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lendlens.functions.parsing import date_from_text, parse_bid_time, parse_rate, parse_yuan, trim_unicode
 from lendlens.operators.current import latest_by_struct
 from lendlens.operators.html import html_fields, html_records
+from lendlens.session import checkpoint_dir
 
 LOAN_ID_IN_URL = r"/invest/([^/?]+)/"
 
@@ -45,28 +46,40 @@ def investor_detail_header(pages: DataFrame) -> DataFrame:
 def feed_investor_rows(pages: DataFrame) -> DataFrame:
     """One row per investor bid on paged loan detail pages, with the loan's date and title.
 
-    Bids come from ``tr.bid`` rows; a page fetched twice keeps its latest
-    fetch, and a bid listed on two pages (lists shift while crawled) is kept
-    once, from its latest fetch.
+    Bids come from ``tr.bid`` rows and the loan header from the same parse of
+    each page; the header is taken from the loan's lowest stored page.  A bid
+    listed on two pages (lists shift while crawled) is kept once, from its
+    latest fetch.
     """
-    bids = html_records(
+    rows = html_records(
         pages,
         ["page_id", "url", "fetched_at"],
         "tr.bid",
         {"tender_id": "td.tid", "account": "td.account", "amount": "span.sy_liqi_jine", "addtime": "td.time"},
+        page_fields={"head_title": ("li.sy_liqi_li1", 0), "head_date": ("li.sy_liqi_li1", 1)},
     ).select(
         F.regexp_extract("url", LOAN_ID_IN_URL, 1).alias("loan_id"),
+        F.regexp_extract("url", r"[?&]page=([0-9]+)", 1).try_cast("int").alias("page_no"),
         F.col("tender_id").try_cast("bigint").alias("tender_id"),
         F.col("account"),
         parse_yuan(F.col("amount")).alias("amount"),
         parse_bid_time(F.col("addtime")).alias("bid_time"),
+        trim_unicode(F.substring_index(F.col("head_title"), "：", -1)).alias("title"),
+        date_from_text(F.col("head_date")).alias("issue_date"),
         "fetched_at",
         "page_id",
         "pos",
     )
-    latest = latest_by_struct(bids.filter(F.col("tender_id").isNotNull()), ["tender_id"], ["fetched_at", "page_id", "pos"])
-    header = first_stored_page(investor_detail_header(pages)).select("loan_id", "issue_date", "title")
-    return latest.join(header, "loan_id", "left").select(
+    # Both the bids and the headers come from this one parse; the parsed rows
+    # are checkpointed to the shared folder so the Python parse is not rerun
+    # for the second branch.
+    checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
+    latest = latest_by_struct(rows.filter(F.col("tender_id").isNotNull()), ["tender_id"], ["fetched_at", "page_id", "pos"])
+    header = first_stored_page(rows.select("loan_id", "page_no", "fetched_at", "page_id", "issue_date", "title")).select(
+        "loan_id", "issue_date", "title"
+    )
+    return latest.drop("issue_date", "title").join(header, "loan_id", "left").select(
         "loan_id", "tender_id", "account", "amount", "bid_time", "issue_date", "title"
     )
 

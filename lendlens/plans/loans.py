@@ -180,3 +180,47 @@ d AS (SELECT bucket, issue_date FROM l GROUP BY bucket, issue_date
 SELECT b.bucket, min(d.issue_date) AS first_day
 FROM (VALUES ('1'), ('2-3'), ('4-6'), ('7-12'), ('13+')) b(bucket) LEFT JOIN d ON d.bucket = b.bucket
 GROUP BY b.bucket"""
+
+
+LOAN_TABLE_SCHEMA = (
+    "platform string, loan_id string, issue_date date, amount decimal(20,2), rate double, maturity_months int, "
+    "title string, use string, crawled_at timestamp, crawl_times array<timestamp>"
+)
+
+
+def upsert_loan_table(spark: SparkSession, crawls: DataFrame, table_root: str, version: int) -> DataFrame:
+    """Merge crawl rows into the keyed loan table and write it as ``version``.
+
+    The table keeps each loan's latest crawl plus the set of crawl times seen,
+    so merging is idempotent (re-running the same input leaves the table
+    unchanged) and order-free (an older crawl arriving late never replaces a
+    newer one).  Versions are folders ``batch=<version>``; readers take the
+    latest.  Returns the current state with ``versions`` and ``first_crawled_at``.
+    """
+    from lendlens.streaming import versions as vt
+
+    incoming = crawls.select(*LOAN_KEY, *[c for c in crawls.columns if c not in LOAN_KEY]).withColumn(
+        "crawl_times", F.array(F.col("crawled_at"))
+    )
+    previous = vt.read_before(spark, table_root, version, LOAN_TABLE_SCHEMA)
+    latest_version = previous.groupBy(*LOAN_KEY).agg(F.max("batch").alias("batch"))
+    previous = previous.join(latest_version, [*LOAN_KEY, "batch"], "left_semi").drop("batch")
+    both = previous.unionByName(incoming)
+    payload = [c for c in both.columns if c not in LOAN_KEY and c != "crawl_times"]
+    merged = both.groupBy(*LOAN_KEY).agg(
+        F.max_by(F.struct(*payload), "crawled_at").alias("_row"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("crawl_times")))).alias("crawl_times"),
+    ).select(*LOAN_KEY, *[F.col(f"_row.{c}").alias(c) for c in payload], "crawl_times")
+    vt.write_batch(merged, table_root, version)
+    return current_loan_table(spark, table_root)
+
+
+def current_loan_table(spark: SparkSession, table_root: str) -> DataFrame:
+    from lendlens.streaming import versions as vt
+
+    table = vt.current(spark, table_root, LOAN_KEY, LOAN_TABLE_SCHEMA)
+    return table.select(
+        *[c for c in table.columns if c != "crawl_times"],
+        F.size("crawl_times").cast("bigint").alias("versions"),
+        F.array_min("crawl_times").alias("first_crawled_at"),
+    )

@@ -93,7 +93,14 @@ def first_stored_page(header: DataFrame) -> DataFrame:
 def feed_loan_summary(pages: DataFrame) -> DataFrame:
     """One row per loan from its first stored detail page: title, date, maturity and
     rate (the first investor line's cells) and the reported page count."""
-    return first_stored_page(investor_detail_header(pages)).select(
+    # The page number is in the URL, so each loan's lowest stored page is
+    # chosen before any page is parsed.
+    keyed = pages.withColumn("_loan", F.regexp_extract("url", LOAN_ID_IN_URL, 1)).withColumn(
+        "_page", F.regexp_extract("url", r"[?&]page=([0-9]+)", 1).try_cast("int")
+    )
+    lowest = keyed.groupBy("_loan").agg(F.min("_page").alias("_page"))
+    chosen = keyed.join(lowest, ["_loan", "_page"], "left_semi").drop("_loan", "_page")
+    return first_stored_page(investor_detail_header(chosen)).select(
         "loan_id", "issue_date", "title", "maturity_months", "rate", "pages"
     )
 

@@ -51,12 +51,10 @@ UNIT_MULTIPLIER = {"亿元": 100000000, "万元": 10000, "元": 1}
 def parse_amount(number: Column, unit: Column) -> Column:
     """Exact yuan from a number text (commas allowed) and a unit: 元, 万元 or 亿元."""
     value = F.regexp_replace(number, ",", "").try_cast("decimal(38,8)")
-    factor = (
-        F.when(unit.startswith("亿"), F.lit(100000000))
-        .when(unit.startswith("万"), F.lit(10000))
-        .otherwise(F.lit(1))
-        .cast("decimal(38,0)")
-    )
+    factor = F.lit(1)
+    for written, multiplier in UNIT_MULTIPLIER.items():
+        factor = F.when(unit == written, F.lit(multiplier)).otherwise(factor)
+    factor = factor.cast("decimal(38,0)")
     return F.try_multiply(value, factor).cast("decimal(30,2)")
 
 

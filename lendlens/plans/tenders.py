@@ -73,7 +73,7 @@ def purge_orphan_tenders(spark: SparkSession, tables: str) -> DataFrame:
     """Tender rows (repeats kept) whose loan exists in the loan book."""
     tenders = read_table(spark, tables, "tenders")
     loans = read_table(spark, tables, "loan_book", LOAN_KEY)
-    return tenders.join(loans, LOAN_KEY, "left_semi")
+    return tenders.join(loans, LOAN_KEY, "left_semi").select(*tenders.columns)
 
 
 def investor_rows(spark: SparkSession, tables: str) -> DataFrame:

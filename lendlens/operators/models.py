@@ -556,44 +556,59 @@ def fit_arma_orders(x: np.ndarray, orders: list[tuple[int, int]], max_iter: int
         ss[~np.isfinite(ss)] = np.inf
         return res, ss
 
-    res, ss = evaluate(U, ords)
+    def with_jacobian(points: dict[int, np.ndarray]):
+        """Residuals at each candidate's point and at its perturbed points, in one batch."""
+        rows, owners = [], []
+        for c, u in points.items():
+            rows.append(u)
+            owners.append(c)
+            for j in active[c]:
+                v = u.copy()
+                v[j] += 1e-6 * max(1.0, abs(u[j]))
+                rows.append(v)
+                owners.append(c)
+        R, S = evaluate(np.array(rows), ords[owners])
+        out, k = {}, 0
+        for c, u in points.items():
+            kc = len(active[c])
+            steps = np.array([1e-6 * max(1.0, abs(u[j])) for j in active[c]])
+            J = (R[k + 1 : k + 1 + kc] - R[k]) / steps[:, None] if kc else np.zeros((0, n))
+            J[~np.isfinite(J)] = 0.0
+            out[c] = (R[k], S[k], J)
+            k += kc + 1
+        return out
+
+    # Each pass evaluates the trial points together with their own perturbations,
+    # so an accepted step already carries the Jacobian for the next one.
+    state = with_jacobian({c: U[c] for c in range(C)})
+    res = np.array([state[c][0] for c in range(C)])
+    ss = np.array([state[c][1] for c in range(C)])
+    jac = {c: state[c][2] for c in range(C)}
     lam = np.full(C, 1e-3)
     done = np.array([len(a) == 0 for a in active])
     for _ in range(max_iter):
         todo = [c for c in range(C) if not done[c]]
         if not todo:
             break
-        rows, owners, cols, steps = [], [], [], []
+        trials = {}
         for c in todo:
-            for j in active[c]:
-                h = 1e-6 * max(1.0, abs(U[c, j]))
-                u = U[c].copy()
-                u[j] += h
-                rows.append(u)
-                owners.append(c)
-                cols.append(j)
-                steps.append(h)
-        Rp, _ = evaluate(np.array(rows), ords[owners])
-        trial = U[todo].copy()
-        k = 0
-        for i, c in enumerate(todo):
-            kc = len(active[c])
-            J = (Rp[k : k + kc] - res[c]) / np.array(steps[k : k + kc])[:, None]
-            k += kc
-            J[~np.isfinite(J)] = 0.0
+            J = jac[c]
             A = J @ J.T
             g = J @ res[c]
             try:
                 delta = np.linalg.solve(A + lam[c] * np.diag(np.diag(A) + 1e-12), -g)
             except np.linalg.LinAlgError:
-                delta = np.zeros(kc)
-            trial[i, active[c]] = U[c, active[c]] + delta
-        t_res, t_ss = evaluate(trial, ords[todo])
-        for i, c in enumerate(todo):
-            if t_ss[i] < ss[c]:
-                gain = (ss[c] - t_ss[i]) / max(ss[c], 1e-300)
-                step = np.max(np.abs(trial[i] - U[c]))
-                U[c], res[c], ss[c] = trial[i], t_res[i], t_ss[i]
+                delta = np.zeros(len(active[c]))
+            u = U[c].copy()
+            u[active[c]] += delta
+            trials[c] = u
+        evaluated = with_jacobian(trials)
+        for c in todo:
+            t_res, t_ss, t_jac = evaluated[c]
+            if t_ss < ss[c]:
+                gain = (ss[c] - t_ss) / max(ss[c], 1e-300)
+                step = np.max(np.abs(trials[c] - U[c]))
+                U[c], res[c], ss[c], jac[c] = trials[c], t_res, t_ss, t_jac
                 lam[c] = max(lam[c] / 3.0, 1e-12)
                 if gain < 1e-11 or step < 1e-9:
                     done[c] = True

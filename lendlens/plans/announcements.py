@@ -304,7 +304,7 @@ def widen_percents(spark: SparkSession, tables: str) -> DataFrame:
     return lists.select("doc_id", *[F.get("_p", i).alias(f"percent_{i + 1}") for i in range(max(width, 0))])
 
 
-# Reference SQL (DuckDB).  Token arrays come from regexp_extract_all with the
+# DuckDB SQL (DuckDB).  Token arrays come from regexp_extract_all with the
 # same pattern; list indexes are 1-based there.
 TOKENS_SQL = f"""SELECT doc_id, file_path, status, text, {NORMALIZE_SQL} AS text_norm,
   regexp_extract_all({NORMALIZE_SQL}, '{TOKEN_SQL}') AS tokens FROM announcement_texts"""
@@ -370,7 +370,7 @@ SELECT d.doc_id, c.categories, CASE WHEN d.doc_status NOT IN ('OK', 'NA') THEN d
   WHEN c.categories IS NOT NULL THEN 'OK' ELSE 'NO_MATCH' END AS status
 FROM d LEFT JOIN c ON c.doc_id = d.doc_id"""
 
-# RE2 has no look-behind, so the reference form requires a separator before the
+# RE2 has no look-behind, so the DuckDB form requires a separator before the
 # number and inserts a space after each unit so adjacent mentions stay apart.
 MAX_AMOUNT_SQL = f"""WITH d AS (SELECT doc_id, replace({NORMALIZE_SQL}, '元', '元 ') AS s, text FROM announcement_texts),
 m AS (SELECT doc_id, regexp_extract_all(s, '(^|[^0-9,.])(({NUMBER})[{WS}]*(亿元|万元|元))', 2) AS mention,

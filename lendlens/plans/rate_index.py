@@ -186,7 +186,7 @@ def merged_rate_timeline(spark: SparkSession, tables: str) -> DataFrame:
     return merged.select("pos", "day", "side", "value")
 
 
-# Reference SQL (DuckDB) for the jobs above, over tables registered as views.
+# DuckDB SQL (DuckDB) for the jobs above, over tables registered as views.
 PRICED_LOANS_SQL = f"""WITH cur AS ({CURRENT_LOANS_SQL})
 SELECT *, {MATURITY_BUCKET_SQL} AS bucket FROM cur
 WHERE issue_date IS NOT NULL AND rate IS NOT NULL AND amount IS NOT NULL"""

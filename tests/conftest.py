@@ -99,7 +99,7 @@ def rows_of_duck(con, sql, columns):
 
 
 def assert_same(df, folder, sql, columns=None):
-    """The Spark result equals the DuckDB reference SQL as a multiset of rows."""
+    """The Spark result equals the DuckDB SQL as a multiset of rows."""
     columns = columns or df.columns
     got = rows_of_spark(df, columns)
     want = rows_of_duck(duck(folder), sql, columns)

@@ -1,4 +1,4 @@
-"""Announcement mining against reference SQL and hand-traced token cases."""
+"""Announcement mining against DuckDB SQL and hand-traced token cases."""
 
 from __future__ import annotations
 
@@ -27,12 +27,12 @@ IDS = [c[0].__name__ for c in CASES]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=IDS)
-def test_matches_reference_sql(spark, small_dir, job, sql):
+def test_matches_duckdb_sql(spark, small_dir, job, sql):
     assert_same(job(spark, small_dir), small_dir, sql)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=IDS)
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+def test_matches_duckdb_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), odd_dir, sql)
 
 

@@ -21,12 +21,14 @@ KEY = ["series_id"]
 def series_points(spark: SparkSession, tables: str) -> DataFrame:
     """One row per (series_id, obs_date); the value may be null.
 
-    The table is hash-partitioned by series once, with an explicit partition
-    count: the dedupe, every window and every per-series fit then reuse that
-    partitioning, and adaptive execution cannot collapse the CPU-heavy
-    per-series work into a single task.
+    Repeats are dropped first, keyed by (series, day) and combined map-side,
+    so even a series made mostly of repeated rows spreads over all tasks.
+    The result (at most one row per series and day) is then hash-partitioned
+    by series with an explicit partition count: every window and per-series
+    fit reuses that partitioning, and adaptive execution cannot collapse the
+    CPU-heavy per-series work into a single task.
     """
-    return spread_groups(read_table(spark, tables, "rate_series"), KEY).dropDuplicates(["series_id", "obs_date"])
+    return spread_groups(read_table(spark, tables, "rate_series").dropDuplicates(["series_id", "obs_date"]), KEY)
 
 
 def series_values(spark: SparkSession, tables: str) -> DataFrame:

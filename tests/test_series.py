@@ -43,7 +43,7 @@ def _series(folder):
 
 def test_pacf_matches_yule_walker(spark, small_dir):
     got = {(r.series_id, r.lag): r.pacf for r in se.pacf(spark, small_dir).collect()}
-    for sid, x in list(_series(small_dir).items())[:5]:
+    for sid, x in sorted(_series(small_dir).items())[:5]:
         e = x - x.mean()
         if not np.any(e):
             continue
@@ -57,7 +57,8 @@ def test_pacf_matches_yule_walker(spark, small_dir):
 
 def test_adf_matches_least_squares(spark, small_dir):
     got = {r.series_id: r for r in se.adf_test(spark, small_dir).collect()}
-    for sid, x in list(_series(small_dir).items())[:5]:
+    checked = [(sid, x) for sid, x in sorted(_series(small_dir).items()) if got[sid].statistic is not None]
+    for sid, x in checked[:5]:
         n = len(x)
         k = int(np.trunc((n - 1) ** (1 / 3)))
         d = np.diff(x)

@@ -232,7 +232,7 @@ s AS (SELECT *, sum(e) OVER (PARTITION BY series_id ORDER BY obs_date ROWS BETWE
     trunc(4 * pow(n / 100.0, 0.25))::INT AS l FROM v),
 base AS (SELECT series_id, max(n) AS n, max(l) AS l, sum(e * e) AS ee, sum(S * S) AS ss FROM s GROUP BY series_id),
 ac AS (SELECT a.series_id, sum((1 - k.lag / (a.l + 1.0)) * a.e * b.e) AS acov
-       FROM s a JOIN (SELECT range::INT AS lag FROM range(1, 21)) k ON k.lag <= a.l
+       FROM s a JOIN (SELECT range::INT AS lag FROM range(1, 101)) k ON k.lag <= a.l
        JOIN s b ON b.series_id = a.series_id AND b.t = a.t - k.lag GROUP BY a.series_id),
 st AS (SELECT base.series_id, n, l, CASE WHEN ee / n + 2 * coalesce(acov, 0) / n <> 0
     THEN ss / (n * n * (ee / n + 2 * coalesce(acov, 0) / n)) END AS stat FROM base LEFT JOIN ac ON ac.series_id = base.series_id)

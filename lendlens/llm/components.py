@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlens.llm.storage import saved
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component`, the least node reachable, for every node of the undirected edges (a, b).
@@ -14,7 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merged node go. Only aggregates and joins are used, so a node may have any
     number of edges.
     """
-    rest = edges.select("a", "b").where("a <> b").distinct().checkpoint()
+    rest = saved(edges.select("a", "b").where("a <> b").distinct())
     names = rest.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("group", F.col("node"))
     seed = 0
     while not rest.isEmpty():
@@ -23,19 +25,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ways = rest.union(rest.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = ways.groupBy("a").agg(F.min(F.struct(rank.alias("rank"), "b")).alias("least"))
         own = F.struct(F.xxhash64(F.lit(seed), "a").alias("rank"), F.col("a").alias("b"))
-        heads = least.select("a", F.least("least", own)["b"].alias("head")).checkpoint()
-        names = (
+        heads = saved(least.select("a", F.least("least", own)["b"].alias("head")))
+        names = saved(
             names.join(heads.withColumnRenamed("a", "group"), "group", "left")
             .select("node", F.coalesce("head", "group").alias("group"))
-            .checkpoint()
         )
-        rest = (
+        rest = saved(
             rest.join(heads.select("a", F.col("head").alias("x")), "a")
             .join(heads.select(F.col("a").alias("b"), F.col("head").alias("y")), "b")
             .where("x <> y")
             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
             .distinct()
-            .checkpoint()
         )
     least = names.groupBy("group").agg(F.min("node").alias("component"))
     return names.join(least, "group").select("node", "component")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from lendlens.llm.components import connected_components
 from lendlens.llm.hashing import mixed, run_hashes, word_hashes
+from lendlens.llm.storage import saved
 
 #: Sets held in one prefix tree; larger groups are searched in parts of this size, each against each.
 SETS_PER_TREE = 1_000
@@ -171,12 +172,12 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
                 ["node", "version", "n_shingles", "same", "keys"],
             )
 
-    sketches = texts.mapInArrow(sketch, "node bigint, version bigint, n_shingles bigint, same array<bigint>, keys array<bigint>").checkpoint()
+    sketches = saved(texts.mapInArrow(sketch, "node bigint, version bigint, n_shingles bigint, same array<bigint>, keys array<bigint>"))
     # Equal sets are one node from here on.
     classes = sketches.where("same is not null and node is not null").groupBy("same").agg(F.min(F.struct("node", "keys")).alias("least"))
     keyed = classes.select("least.node", F.explode("least.keys").alias("part_key"))
     met = keyed.groupBy("part_key").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub < other").drop("other")
-    members = keyed.join(met, "part_key").select("hub", "node").distinct().checkpoint()
+    members = saved(keyed.join(met, "part_key").select("hub", "node").distinct())
     sizes = members.groupBy("hub").agg(F.ceil(F.count("*") / SETS_PER_TREE).alias("parts"))
     total = members.count()
 
@@ -195,7 +196,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     # The hub goes to every part of its group, which connects most of a large group at once.
     part = F.pmod(F.xxhash64("node"), "parts")
     parts = F.when(F.col("hub") == F.col("node"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).otherwise(F.array(part))
-    edges = links(members.join(sizes, "hub").select("hub", "node", F.explode(parts).alias("part"))).checkpoint()
+    edges = saved(links(members.join(sizes, "hub").select("hub", "node", F.explode(parts).alias("part"))))
     groups = connected_components(edges)
 
     large = members.join(sizes.where("parts > 1"), "hub")
@@ -207,7 +208,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
             F.sequence(F.lit(0).cast("long"), F.col("parts") - 1),
             lambda other: F.least(other, part) * F.col("parts") + F.greatest(other, part),
         )
-        more = links(named.join(apart, "hub").select("hub", "node", F.explode(others).alias("part"))).checkpoint()
+        more = saved(links(named.join(apart, "hub").select("hub", "node", F.explode(others).alias("part"))))
         if not more.isEmpty():
             groups = connected_components(edges.union(more))
 

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lendlens.llm.storage import saved
+
 VECTORS_PER_SHARD = 4_000
 QUERIES_PER_BLOCK = 1_000
 
@@ -151,14 +153,13 @@ def nearest_neighbours(
         .groupBy("vector", "size").agg(F.array_sort(F.collect_list("id")).alias("ids"))
     )
     shards = 1 + table.count() // VECTORS_PER_SHARD
-    graphs = (
+    graphs = saved(
         vectors.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int"))
         .groupBy("size", "shard")
         .applyInArrow(
             build_graphs,
             "size int, shard int, entry int, layers int, links array<int>, vectors array<double>, ids array<array<bigint>>",
         )
-        .checkpoint()
     )
     blocks = 1 + queries.count() // QUERIES_PER_BLOCK
     asked = (

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.llm.anchors import find_anchors
+from lendlens.llm.storage import saved
 
 #: Anchors of the corpus for each group of contexts searched in one piece; about a tenth of them are fetched.
 ANCHORS_PER_GROUP = 30_000
@@ -52,7 +53,7 @@ def repeated_windows(documents: DataFrame, row: str, text: str, length: int, wid
 
     kind = texts.schema["row"].dataType.simpleString()
     lists = "anchor array<bigint>, context array<bigint>, first array<int>, last array<int>"
-    sketches = texts.mapInArrow(sketch, f"row {kind}, {lists}").checkpoint()
+    sketches = saved(texts.mapInArrow(sketch, f"row {kind}, {lists}"))
     anchors = sketches.select("row", F.inline(F.arrays_zip(*names)))
     groups = 1 + (sketches.agg(F.sum(F.size("anchor"))).first()[0] or 0) // ANCHORS_PER_GROUP
 

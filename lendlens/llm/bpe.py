@@ -22,11 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.models import BPE
 
+from lendlens.llm.storage import in_slices
+
 WORD_END = "</w>"
 #: Separators that str.split() takes for white space and the Unicode property White_Space doesn't.
 NOT_SPACE = "\x1c\x1d\x1e\x1f"
 CHUNK = regex.compile(r"\P{White_Space}+")
-MAX_CACHED_WORDS = 500_000
+MAX_CACHED_WORDS = 400_000
 
 
 def byte_letters() -> list[str]:
@@ -113,7 +115,7 @@ def encode(spark: SparkSession, text: str, vocabulary: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(name)
-        for texts in batches:
+        for texts in in_slices(batches):
             found = [encoder.encode(t.as_py() or "") for t in texts]
             ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *found])))
@@ -128,7 +130,7 @@ def decode(spark: SparkSession, ids: str, vocabulary: str) -> Column:
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(name)
-        for rows in batches:
+        for rows in in_slices(batches):
             yield pa.array([encoder.decode(r.as_py() or []) for r in rows], pa.string())
 
     return texts(F.col(ids))

@@ -1,7 +1,10 @@
-"""Results kept in the cluster's shared folder, so that lost executors don't cost them."""
+"""Keeping results in the cluster's shared folder, and batches small."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lendlens.session import checkpoint_dir
@@ -13,3 +16,12 @@ def saved(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         checkpoint_dir(spark)
     return rows.checkpoint()
+
+
+def in_slices(batches: Iterator[pa.Array | tuple[pa.Array, ...]], rows: int = 500) -> Iterator[pa.Array | tuple[pa.Array, ...]]:
+    """The same values in smaller arrays, so that what a function makes of long texts fits in memory."""
+    for batch in batches:
+        columns = batch if isinstance(batch, tuple) else (batch,)
+        for start in range(0, len(columns[0]), rows):
+            parts = tuple(c.slice(start, rows) for c in columns)
+            yield parts if isinstance(batch, tuple) else parts[0]

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens.llm.hashing import word_bounds, word_hashes
+from lendlens.llm.storage import in_slices
 from lendlens.llm.passages import repeated_windows, window_runs
 from lendlens.llm.suffix_array import span_array
 
@@ -76,14 +77,16 @@ class SuffixAutomaton:
 
     def repeated_lengths(self) -> np.ndarray:
         """For each state, the longest of its runs' endings that occurs more than once."""
-        order = np.argsort(self.longest, kind="stable").tolist()
-        times, link, result = self.times.copy(), self.link, self.longest.copy()
-        for state in reversed(order[1:]):
-            times[link[state]] += times[state]
-        for state in order[1:]:
-            if times[state] < 2:
-                result[state] = result[link[state]]
-        return np.array(result)
+        times, link, result = np.array(self.times), np.array(self.link), np.array(self.longest)
+        # Links lead to shorter runs, so all states of one length can be done at once.
+        order = np.argsort(result, kind="stable")
+        layers = np.split(order, np.flatnonzero(np.diff(result[order])) + 1)[1:]
+        for states in reversed(layers):
+            np.add.at(times, link[states], times[states])
+        for states in layers:
+            rare = states[times[states] < 2]
+            result[rare] = result[link[rare]]
+        return result
 
 
 def search_automaton(length: int):
@@ -107,11 +110,12 @@ def remove_repeated_words(documents: DataFrame, key: str = "doc_id", text: str =
     run stays, that after it goes. Null texts become empty.
     """
     rows = documents.drop("n_words", "n_removed").withColumn("_row", F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text")))
+    rows = rows.withColumn(text, F.coalesce(text, F.lit("")))
     spans = repeated_windows(rows, "_row", text, length, min(ANCHOR_WORDS, length), word_hashes, word_slices, search_automaton(length))
 
     @F.arrow_udf("struct<text:string,n_words:bigint,n_removed:bigint>")
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, found in batches:
+        for texts, found in in_slices(batches):
             kept, words, removed = [], [], []
             for body, runs in zip(texts, found):
                 data = (body.as_py() or "").encode()
@@ -123,8 +127,7 @@ def remove_repeated_words(documents: DataFrame, key: str = "doc_id", text: str =
                 removed.append(int((runs[:, 1] - runs[:, 0]).sum()))
             yield pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(words), pa.array(removed)], ["text", "n_words", "n_removed"])
 
-    texts = rows.select("_row", F.coalesce(F.col(text), F.lit("")).alias("_text"), *[c for c in rows.columns if c not in ("_row", text)])
-    joined = texts.join(spans.withColumnRenamed("row", "_row"), "_row", "left").withColumn("_cut", cut("_text", "spans"))
+    joined = rows.join(spans, "_row", "left").withColumn("_cut", cut(text, "spans"))
     kept = [F.col("_cut.text").alias(text) if c == text else F.col(f"`{c}`") for c in documents.drop("n_words", "n_removed").columns]
     return joined.select(*kept, "_cut.n_words", "_cut.n_removed")
 

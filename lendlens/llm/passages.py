@@ -38,10 +38,10 @@ def repeated_windows(documents: DataFrame, row: str, text: str, length: int, wid
 
     Gives one row per `row` value that has any, with `spans`, an array of
     (start, end) in units, end exclusive, neither sorted nor merged. `row` must
-    identify the text. Rows equal in both count as copies.
+    identify the text, which may not be null. Rows equal in both count as copies.
     """
     names = ["anchor", "context", "first", "last"]
-    texts = documents.select(F.col(row).alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    texts = documents.select(F.col(row).alias("row"), F.col(text).alias("text"))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -53,20 +53,22 @@ def repeated_windows(documents: DataFrame, row: str, text: str, length: int, wid
 
     kind = texts.schema["row"].dataType.simpleString()
     lists = "anchor array<bigint>, context array<bigint>, first array<int>, last array<int>"
-    sketches = saved(texts.mapInArrow(sketch, f"row {kind}, {lists}"))
-    anchors = sketches.select("row", F.inline(F.arrays_zip(*names)))
+    # Short numbers stand for the rows while there are many anchors of each.
+    sketches = saved(texts.mapInArrow(sketch, f"row {kind}, {lists}").withColumn("number", F.monotonically_increasing_id()))
+    rows = sketches.select("number", "row")
+    anchors = sketches.select("number", F.inline(F.arrays_zip(*names)))
     groups = 1 + (sketches.agg(F.sum(F.size("anchor"))).first()[0] or 0) // ANCHORS_PER_GROUP
 
     shared = anchors.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
     places = anchors.join(shared, "anchor")
-    contexts = places.groupBy("anchor", "context").agg(F.count("*").alias("times"), F.min(F.struct("row", "first", "last")).alias("at"))
-    wanted = contexts.groupBy("at.row").agg(
+    contexts = places.groupBy("anchor", "context").agg(F.count("*").alias("times"), F.min(F.struct("number", "first", "last")).alias("at"))
+    wanted = contexts.groupBy("at.number").agg(
         F.collect_list(F.struct("anchor", "context", "times", "at.first", F.col("at.last").alias("last"))).alias("wanted")
     )
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for body, asked in zip(batch["text"], batch["wanted"]):
+            for body, asked in zip(batch[text], batch["wanted"]):
                 asked = pa.RecordBatch.from_struct_array(asked.values)
                 pieces = slices(body.as_py().encode(), asked["first"].to_numpy(), asked["last"].to_numpy() + length)
                 yield pa.RecordBatch.from_arrays([asked["anchor"], asked["context"], asked["times"], pa.array(pieces, pa.binary())], ["anchor", "context", "times", "piece"])
@@ -78,14 +80,18 @@ def repeated_windows(documents: DataFrame, row: str, text: str, length: int, wid
         runs = np.concatenate([np.empty((0, 2), np.int64), *found]).astype(np.int32)
         return pa.table({"anchor": table["anchor"].take(which), "context": table["context"].take(which), "start": runs[:, 0], "end": runs[:, 1]})
 
-    pieces = texts.join(wanted, "row").select("text", "wanted").mapInArrow(fetch, "anchor bigint, context bigint, times bigint, piece binary")
+    # All columns are read, wanted or not, so that Spark shuffles the documents once for this join and the caller's.
+    pieces = documents.join(wanted.join(rows, "number").select(F.col("row").alias(row), "wanted"), row).mapInArrow(fetch, "anchor bigint, context bigint, times bigint, piece binary")
     repeated = (
         pieces.groupBy(F.pmod("anchor", F.lit(groups)).alias("group")).applyInArrow(find, "anchor bigint, context bigint, start int, end int")
     )
     return (
         places.join(repeated, ["anchor", "context"])
-        .groupBy("row")
+        .groupBy("number")
         .agg(F.collect_list(F.struct((F.col("first") + F.col("start")).alias("start"), (F.col("first") + F.col("end")).alias("end"))).alias("spans"))
+        .join(rows, "number")
+        .dropDuplicates(["row"])
+        .select(F.col("row").alias(row), "spans")
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lendlens.llm.hashing import BYTE_VALUES, powers, prefixes
 from lendlens.llm.passages import merged_spans, repeated_windows, window_runs
+from lendlens.llm.storage import in_slices
 
 #: Bytes of an anchor; a passage must share this many with another to be looked at.
 ANCHOR_BYTES = 100
@@ -110,12 +111,13 @@ def remove_repeated_strings(documents: DataFrame, key: str = "doc_id", text: str
     inside a character.
     """
     rows = documents.drop("removed", "kept").withColumn("_row", F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text")))
+    rows = rows.withColumn(text, F.coalesce(text, F.lit("")))
     spans = repeated_windows(rows, "_row", text, length, min(ANCHOR_BYTES, length // 2), byte_values, byte_slices, search_suffixes(length))
 
     @F.arrow_udf("struct<removed:array<struct<start:int,end:int>>,kept:binary>")
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         kind = pa.struct([("removed", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))), ("kept", pa.binary())])
-        for texts, found in batches:
+        for texts, found in in_slices(batches):
             rows = []
             for body, runs in zip(texts, found):
                 data = (body.as_py() or "").encode()
@@ -125,9 +127,8 @@ def remove_repeated_strings(documents: DataFrame, key: str = "doc_id", text: str
                 rows.append({"removed": [{"start": a, "end": b} for a, b in runs], "kept": kept})
             yield pa.array(rows, kind)
 
-    texts = rows.select("_row", F.coalesce(F.col(text), F.lit("")).alias("_text"), *[c for c in rows.columns if c not in ("_row", text)])
-    joined = texts.join(spans.withColumnRenamed("row", "_row"), "_row", "left").withColumn("_cut", cut("_text", "spans"))
-    return joined.withColumnRenamed("_text", text).select(*documents.drop("removed", "kept").columns, "_cut.*")
+    joined = rows.join(spans, "_row", "left").withColumn("_cut", cut(text, "spans"))
+    return joined.select(*documents.drop("removed", "kept").columns, "_cut.*")
 
 
 def span_array(spans: pa.Scalar) -> np.ndarray:

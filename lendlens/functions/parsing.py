@@ -50,17 +50,22 @@ UNIT_MULTIPLIER = {"亿元": 100000000, "万元": 10000, "元": 1}
 
 def parse_amount(number: Column, unit: Column) -> Column:
     """Exact yuan from a number text (commas allowed) and a unit: 元, 万元 or 亿元."""
-    value = F.regexp_replace(number, ",", "").try_cast("decimal(38,8)")
+    value = F.regexp_replace(number, ",", "").try_cast("decimal(30,12)")
     factor = F.lit(1)
     for written, multiplier in UNIT_MULTIPLIER.items():
         factor = F.when(unit == written, F.lit(multiplier)).otherwise(factor)
-    factor = factor.cast("decimal(38,0)")
+    factor = factor.cast("decimal(9,0)")
     return F.try_multiply(value, factor).cast("decimal(30,2)")
 
 
 def epoch_ms_to_date(col: Column) -> Column:
-    """Epoch milliseconds to the UTC calendar date."""
-    return F.to_date(F.timestamp_millis(col.cast("bigint")))
+    """Epoch milliseconds to the UTC calendar date, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(col.cast("bigint") / 86_400_000).cast("int"))
+
+
+def utc_date(col: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col) / 86_400).cast("int"))
 
 
 def parse_maturity(col: Column) -> Column:
@@ -95,8 +100,8 @@ def parse_bid_time(col: Column) -> Column:
     """Bid time text as a UTC timestamp; '/' reads as '-', seconds optional."""
     text = F.regexp_replace(trim_unicode(col), "/", "-")
     return (
-        F.when(text.rlike(BID_TIME_FULL), F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
-        .when(text.rlike(BID_TIME_SHORT), F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm")))
+        F.when(text.rlike(BID_TIME_FULL), F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")))
+        .when(text.rlike(BID_TIME_SHORT), F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mmX")))
     )
 
 

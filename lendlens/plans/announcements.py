@@ -108,7 +108,7 @@ def categories_of(toks: Column) -> Column:
 
     def step(acc, x):
         t = x["t"]
-        after_type = F.substring(t, F.instr(t, "型") + 2, 1 << 20)
+        after_type = F.substr(t, F.instr(t, "型") + 2)
         return (
             F.when(t.contains("产品类型"), F.concat(acc, F.array(after_type)))
             .when(t.contains("类") & (F.size(acc) == 0), F.concat(acc, F.array(t)))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendlens.functions.parsing import BID_TIME_SQL, bid_time_status, parse_bid_time
+from lendlens.functions.parsing import BID_TIME_SQL, bid_time_status, parse_bid_time, utc_date
 from lendlens.operators.current import CURRENT_LOANS_SQL, current_loans, distinct_bids
 from lendlens.sources.tables import read_table
 
@@ -117,7 +117,7 @@ def feed_tender_totals(spark: SparkSession, tables: str) -> DataFrame:
         tender_sum.alias("tender_sum"),
         (F.coalesce(F.col("amount"), F.lit(0)) + tender_sum).cast("decimal(30,2)").alias("amount_total"),
         "last_tender_at",
-        F.to_date("last_tender_at").alias("last_tender_date"),
+        utc_date(F.col("last_tender_at")).alias("last_tender_date"),
     )
 
 

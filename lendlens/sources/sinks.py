@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from lendlens.session import checkpoint_dir
 
+# Values come back exactly as written, with outer blanks, quotes and line breaks.
+EXACT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 BOM = "﻿"
 
 
@@ -25,14 +28,12 @@ def write_csv(df: DataFrame, path: str, header: bool = True, bom: bool = True, m
     if header and bom and df.columns:
         first = df.columns[0]
         out = df.withColumnRenamed(first, BOM + first)
-    out.write.mode(mode).option("header", header).option("encoding", "UTF-8").option("quoteAll", False).option(
-        "escape", '"'
-    ).csv(path)
+    out.write.mode(mode).options(**{**EXACT, "header": header}).option("encoding", "UTF-8").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read CSV written by ``write_csv`` (the reader drops the byte-order mark)."""
-    reader = spark.read.option("header", True).option("escape", '"')
+    reader = spark.read.options(**EXACT).option("multiLine", True)
     if schema:
         reader = reader.schema(schema)
     return reader.csv(path)
@@ -67,5 +68,5 @@ def append_new_rows(spark: SparkSession, rows: DataFrame, path: str, key: list[s
     pending = rows.checkpoint(eager=True)
     count = pending.count()
     if count:
-        pending.write.mode("append").option("header", True).option("escape", '"').csv(path)
+        pending.write.mode("append").options(**EXACT).csv(path)
     return count

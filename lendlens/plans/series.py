@@ -163,6 +163,24 @@ def stationarity_report(spark: SparkSession, tables: str) -> DataFrame:
     return a.join(k, by, "full").join(p, by, "full")
 
 
+def smoothed_correlograms(spark: SparkSession, tables: str, max_lag: int = 100) -> DataFrame:
+    """Autocorrelation and partial autocorrelation of each series' centred 7-mean and of its log return."""
+    level = wn.centered_mean(series_values(spark, tables), KEY, "obs_date", "value").select("series_id", "obs_date", F.col("mean7").alias("x"))
+    change = wn.log_returns(level, KEY, "obs_date", "x").where("log_return is not null")
+    # Means of equal values may differ in their last bits, which is no return.
+    change = change.select("series_id", "obs_date", F.when(F.abs("log_return") > 1e-13, F.col("log_return")).otherwise(0.0).alias("x"))
+    by = ["series_id", "transform"]
+    both = level.withColumn("transform", F.lit("level")).unionByName(change.withColumn("transform", F.lit("return")))
+    found = stats.acf(both, by, "obs_date", "x", max_lag)
+    return found.join(stats.pacf(found, by), [*by, "lag"], "left")
+
+
+def return_diagnostics(spark: SparkSession, tables: str) -> DataFrame:
+    """Tests of each series' log returns for normality, autocorrelation and volatility clustering."""
+    returns = wn.log_returns(series_values(spark, tables), KEY, "obs_date", "value").where("log_return is not null")
+    return stats.return_tests(returns, KEY, "obs_date", "log_return")
+
+
 POINTS_SQL = "SELECT DISTINCT series_id, obs_date, value FROM rate_series"
 VALUES_SQL = f"SELECT * FROM ({POINTS_SQL}) WHERE value IS NOT NULL"
 

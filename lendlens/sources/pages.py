@@ -1,27 +1,10 @@
-"""Request enumeration and fetching of list pages, detail pages and documents.
-
-``page_requests`` turns a table of site definitions into one request row per
-page.  ``fetch_pages`` runs the requests on executors through an injected
-transport (any callable taking the request as a dict and returning
-``(status, body)``), with bounded retries and a per-host rate limit.  Spark
-may run a task more than once, so fetch results are meant to be written once
-(``store_fetches``) and read back by every later job, never refetched.
-"""
+"""Enumeration of the list pages a crawl has to fetch."""
 
 from __future__ import annotations
 
-import datetime as dt
-import time
-from collections.abc import Callable
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-Transport = Callable[[dict], tuple[str, object]]
-
-SITE_COLUMNS = "site string, template string, first_page int, last_page int, params map<string,string>"
-
 
 def page_requests(sites: DataFrame) -> DataFrame:
     """One request per site and page number in [first_page, last_page].
@@ -38,81 +21,3 @@ def page_requests(sites: DataFrame) -> DataFrame:
         lambda acc, kv: F.replace(acc, F.concat(F.lit("{"), kv["key"], F.lit("}")), F.url_encode(kv["value"])),
     )
     return pages.select("site", F.col("page_no").cast("int").alias("page_no"), url.alias("url"), "params")
-
-
-FETCH_SCHEMA = "request_id bigint, url string, host string, status string, attempts int, body string, fetched_at timestamp"
-
-
-def fetch_pages(
-    requests: DataFrame,
-    transport: Transport,
-    max_attempts: int = 3,
-    min_interval: float = 0.0,
-    retry_wait: float = 0.0,
-    lanes_per_host: int = 1,
-    partitions: int | None = None,
-    body_type: str = "string",
-) -> DataFrame:
-    """Fetch every request (columns ``request_id``, ``url`` and any the transport reads).
-
-    Requests are hash-partitioned by (host, lane) so each host is served by
-    at most ``lanes_per_host`` tasks, each keeping ``min_interval *
-    lanes_per_host`` seconds between its calls: the host sees at most one
-    call per ``min_interval`` however many executors run.  A failing request
-    is retried up to ``max_attempts`` times, ``retry_wait`` seconds apart.
-    """
-    spark = requests.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    host = F.regexp_extract(F.col("url"), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1)
-    lane = F.pmod(F.xxhash64("url"), F.lit(lanes_per_host))
-    keyed = requests.withColumn("host", host).withColumn("_lane", lane)
-    spread = keyed.repartition(n, "host", "_lane").sortWithinPartitions("host", "_lane", "request_id")
-    gap = min_interval * lanes_per_host
-    schema = FETCH_SCHEMA.replace("body string", f"body {body_type}")
-
-    def run(batches):
-        last_call: dict[tuple, float] = {}
-        for pdf in batches:
-            out = []
-            for row in pdf.to_dict("records"):
-                lane_key = (row["host"], row["_lane"])
-                status, body, attempts = "timeout", None, 0
-                while attempts < max_attempts:
-                    wait = last_call.get(lane_key, 0.0) + gap - time.monotonic()
-                    if wait > 0:
-                        time.sleep(wait)
-                    attempts += 1
-                    last_call[lane_key] = time.monotonic()
-                    try:
-                        status, body = transport(row)
-                    except Exception as exc:  # a transport error is a failed attempt, never a failed task
-                        status, body = type(exc).__name__, None
-                    if status == "ok":
-                        break
-                    body = None
-                    if retry_wait and attempts < max_attempts:
-                        time.sleep(retry_wait)
-                out.append(
-                    {
-                        "request_id": row["request_id"], "url": row["url"], "host": row["host"], "status": status,
-                        "attempts": attempts, "body": body, "fetched_at": dt.datetime.now(dt.timezone.utc),
-                    }
-                )
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in schema.split(", ")])
-
-    return spread.mapInPandas(run, schema)
-
-
-def store_fetches(fetched: DataFrame, path: str, mode: str = "append") -> None:
-    """Write fetch results once; later jobs read this table instead of refetching."""
-    fetched.write.mode(mode).parquet(path)
-
-
-def fetch_documents(listing: DataFrame, transport: Transport, **options) -> DataFrame:
-    """Download every listed document as binary, keyed by its listing row.
-
-    ``listing`` carries ``doc_id`` and ``url``; the body comes back as bytes.
-    """
-    requests = listing.select(F.col("doc_id").alias("request_id"), "url", *[c for c in listing.columns if c not in ("doc_id", "url")])
-    fetched = fetch_pages(requests, transport, body_type="binary", **options)
-    return fetched.withColumnRenamed("request_id", "doc_id").withColumnRenamed("body", "content")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lendlens.llm.hashing import BYTE_VALUES, mixed, word_bounds, word_hashes
 
 #: Labelled documents that a model is fitted on at most, and the longest that count among them.
-SAMPLE_DOCUMENTS = 6_000
+SAMPLE_DOCUMENTS = 5_000
 SAMPLE_BYTES = 32_768
 WORD_BITS = 15
 DIMENSIONS = 32
@@ -38,7 +38,7 @@ def word_slots(text: bytes) -> np.ndarray:
     ending = sum(
         np.where(ends - i >= starts, shapes[np.maximum(ends - i, 0)], np.uint64(0)) * np.uint64(2 * i + 1) for i in (1, 2, 3)
     ) if len(starts) else np.empty(0, np.uint64)
-    return (np.stack([word_hashes(text), mixed(ending)]) >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+    return (np.stack([word_hashes(text), mixed(ending)]) >> np.uint64(64 - WORD_BITS)).astype(np.int32)
 
 
 def word_vectors(texts: list[np.ndarray]) -> np.ndarray:
@@ -47,15 +47,13 @@ def word_vectors(texts: list[np.ndarray]) -> np.ndarray:
     size = 1 << WORD_BITS
     marks = (rng.integers(0, 8, (size, DIMENSIONS)) == 0) * rng.choice([-1.0, 1.0], (size, DIMENSIONS))
     sums = np.zeros((size, DIMENSIONS))
-    here, there = [], []
-    for slots in texts:
-        for apart in (1, 2):
-            for row in slots:
-                here += [row[apart:], row[:-apart]]
-                there += [row[:-apart], row[apart:]]
-    here, there = np.concatenate(here), np.concatenate(there)
-    for d in range(DIMENSIONS):
-        sums[:, d] = np.bincount(here, marks[there, d], size)
+    # One distance and kind of word at a time keeps the pairs few.
+    for apart in (1, 2):
+        for kind in (0, 1):
+            before = np.concatenate([slots[kind, :-apart] for slots in texts])
+            after = np.concatenate([slots[kind, apart:] for slots in texts])
+            for d in range(DIMENSIONS):
+                sums[:, d] += np.bincount(before, marks[after, d], size) + np.bincount(after, marks[before, d], size)
     return (sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
 

@@ -12,6 +12,7 @@ least one part is equal in both; sets meet under the hashes of their parts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -52,7 +53,8 @@ def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     lowest = int(np.searchsorted(classes, -(-len(grams) * percent // 100), side="right")) - 1
     for c in range(max(0, lowest), own + 1):
         differing = int(classes[c + 1] - 1) * (100 - percent) // percent
-        spare = 1 + differing // 40
+        # As many parts more as the smallest sets of the class are likely to leave empty.
+        spare = 2 + int(1.5 * (differing + 1) * math.exp(-classes[c] / (differing + 1)))
         parts = differing + 1 + spare
         part = ((grams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         bounds = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
@@ -175,7 +177,8 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     sketches = saved(texts.mapInArrow(sketch, "node bigint, version bigint, n_shingles bigint, same array<bigint>, keys array<bigint>"))
     # Equal sets are one node from here on.
     classes = sketches.where("same is not null and node is not null").groupBy("same").agg(F.min(F.struct("node", "keys")).alias("least"))
-    keyed = classes.select("least.node", F.explode("least.keys").alias("part_key"))
+    # Dealt by key once, for the aggregation as well as the join.
+    keyed = classes.select("least.node", F.explode("least.keys").alias("part_key")).repartition("part_key")
     met = keyed.groupBy("part_key").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub < other").drop("other")
     members = saved(keyed.join(met, "part_key").select("hub", "node").distinct())
     sizes = members.groupBy("hub").agg(F.ceil(F.count("*") / SETS_PER_TREE).alias("parts"))
@@ -212,12 +215,13 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
         if not more.isEmpty():
             groups = connected_components(edges.union(more))
 
-    named = classes.select("same", F.col("least.node").alias("node")).join(groups, "node", "left")
+    named = sketches.where("same is not null and node is not null").groupBy("same").agg(F.min("node").alias("node")).join(groups, "node", "left")
     found = sketches.join(named.select("same", F.coalesce("component", "node").alias("component")), "same", "left").select(
         F.col("node").alias("_node"), F.col("version").alias("_version"), "n_shingles", F.coalesce("component", "node").alias("component_id")
     )
-    same_row = F.col("_node").eqNullSafe(F.col(key)) & (F.col("_version") == F.xxhash64(text))
-    return rows.join(found.dropDuplicates(["_node", "_version"]), same_row).drop("_node", "_version")
+    marked = rows.withColumn("_text", F.xxhash64(text))
+    same_row = F.col("_node").eqNullSafe(F.col(key)) & (F.col("_version") == F.col("_text"))
+    return marked.join(found.dropDuplicates(["_node", "_version"]), same_row).drop("_node", "_version", "_text")
 
 
 def document_components(spark: SparkSession, tables: str) -> DataFrame:

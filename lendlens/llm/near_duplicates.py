@@ -18,12 +18,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlens.llm.components import connected_components
 from lendlens.llm.hashing import mixed, run_hashes, word_hashes
-from lendlens.llm.storage import saved
+from lendlens.llm.storage import in_slices, saved
 
 #: Sets held in one prefix tree; larger groups are searched in parts of this size, each against each.
 SETS_PER_TREE = 1_000
@@ -132,16 +132,16 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def _links(percent: int):
-    """Searches each (hub, part) of a table of sets on its own."""
+def _links(width: int, percent: int):
+    """Searches each (hub, part) of a table of texts on its own."""
 
     def find(table: pa.Table) -> pa.Table:
         keys = np.stack([table[c].to_numpy() for c in ("hub", "part")])
         order = np.lexsort(keys)
         cuts = np.flatnonzero(np.append(True, np.diff(keys[:, order]).any(axis=0)))
-        nodes, grams, pairs = table["node"].to_numpy(), table["grams"], []
+        nodes, texts, pairs = table["node"].to_numpy(), table["text"], []
         for members in np.split(order, cuts[1:]):
-            sets = [np.frombuffer(grams[int(i)].as_buffer(), np.uint64) for i in members]
+            sets = [shingles(texts[int(i)].as_py().encode(), width) for i in members]
             pairs += [(nodes[members[a]], nodes[members[b]]) for a, b in linked_sets(sets, percent)]
         return pa.table({"a": pa.array([p[0] for p in pairs], pa.int64()), "b": pa.array([p[1] for p in pairs], pa.int64())})
 
@@ -164,37 +164,31 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
         for batch in batches:
             sets = [shingles(t.as_py().encode(), width) for t in batch["text"]]
             same = [[int(s.sum().view(np.int64)), int(mixed(s).sum().view(np.int64))] if len(s) else None for s in sets]
-            keys = [part_keys(s, percent).view(np.int64) for s in sets]
-            ends = pa.array(np.cumsum([0, *map(len, keys)], dtype=np.int32))
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch["node"], batch["version"], pa.array([len(s) for s in sets], pa.int64()), pa.array(same, pa.list_(pa.int64())),
-                    pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int64), *keys]))),
-                ],
-                ["node", "version", "n_shingles", "same", "keys"],
+                [batch["node"], batch["version"], pa.array([len(s) for s in sets], pa.int64()), pa.array(same, pa.list_(pa.int64()))],
+                ["node", "version", "n_shingles", "same"],
             )
 
-    sketches = saved(texts.mapInArrow(sketch, "node bigint, version bigint, n_shingles bigint, same array<bigint>, keys array<bigint>"))
-    # Equal sets are one node from here on.
-    classes = sketches.where("same is not null and node is not null").groupBy("same").agg(F.min(F.struct("node", "keys")).alias("least"))
-    # Dealt by key once, for the aggregation as well as the join.
-    keyed = classes.select("least.node", F.explode("least.keys").alias("part_key")).repartition("part_key")
-    met = keyed.groupBy("part_key").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub < other").drop("other")
-    members = saved(keyed.join(met, "part_key").select("hub", "node").distinct())
+    def keys(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.RecordBatch]:
+        for nodes, texts in in_slices((batch["node"], batch["text"]) for batch in batches):
+            found = [part_keys(shingles(t.as_py().encode(), width), percent).view(np.int64) for t in texts]
+            repeated = np.repeat(nodes.to_numpy(), [len(k) for k in found])
+            yield pa.RecordBatch.from_arrays([pa.array(repeated), pa.array(np.concatenate(found))], ["node", "part_key"])
+
+    sketches = saved(texts.mapInArrow(sketch, "node bigint, version bigint, n_shingles bigint, same array<bigint>"))
+    # Equal sets are one node from here on, and only that node's text is read again.
+    classes = sketches.where("same is not null and node is not null").groupBy("same").agg(F.min("node").alias("node"))
+    keyed = texts.join(classes.select("node"), "node", "left_semi").select("node", "text").mapInArrow(keys, "node bigint, part_key bigint")
+    hub = F.min("node").over(Window.partitionBy("part_key"))
+    met = saved(keyed.select("node", hub.alias("hub")).where("hub < node").select("hub", "node").distinct())
+    members = met.union(met.select("hub", F.col("hub").alias("node")).distinct())
     sizes = members.groupBy("hub").agg(F.ceil(F.count("*") / SETS_PER_TREE).alias("parts"))
     total = members.count()
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch["node"], pa.array([shingles(t.as_py().encode(), width).tobytes() for t in batch["text"]], pa.binary())], ["node", "grams"]
-            )
-
-    grams = texts.join(members.select("node").distinct(), "node").select("node", "text").mapInArrow(sets, "node bigint, grams binary")
+    candidates = texts.select("node", "text").join(members.select("node").distinct(), "node", "left_semi")
 
     def links(placed: DataFrame) -> DataFrame:
         group = F.pmod(F.xxhash64("hub", "part"), F.lit(1 + total // SETS_PER_TREE))
-        return placed.join(grams, "node").groupBy(group.alias("group")).applyInArrow(_links(percent), "a bigint, b bigint")
+        return placed.join(candidates, "node").groupBy(group.alias("group")).applyInArrow(_links(width, percent), "a bigint, b bigint")
 
     # The hub goes to every part of its group, which connects most of a large group at once.
     part = F.pmod(F.xxhash64("node"), "parts")

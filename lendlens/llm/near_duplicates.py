@@ -1,9 +1,10 @@
 """Near-duplicate groups by an n-gram Jaccard join on prefix trees.
 
-A document's n-grams are hashed and kept in hash order, the same order for all
-documents. Sets that may be similar enough are gathered, stored in a prefix tree
-and looked up in it: sets with the same beginning share the overlap counted so
-far, and a branch is left once what remains can't reach the threshold.
+Sets of hashed n-grams that may be similar enough are gathered, put in one order
+from rare to frequent n-grams, stored in a prefix tree and looked up in it: sets
+with the same beginning share the overlap counted so far, and a branch is left
+once what remains can't reach the threshold, or if none of its sets shares as many
+of the rare n-grams as similar sets must.
 
 Which sets are gathered follows from the pigeonhole principle. Similar sets
 differ in few n-grams. With the hash range cut into more parts than that, at
@@ -94,14 +95,14 @@ class PrefixTree:
             self.children[low, high] = list(zip(cuts, cuts[1:]))
         return depth, self.children[low, high]
 
-    def link(self, query: np.ndarray, group: int, groups: np.ndarray) -> list[int]:
-        """Positions of similar sets, enough to connect the query with every other group that has one."""
-        found, seen = [], {group}
+    def link(self, query: np.ndarray, group: int, groups: np.ndarray, near: np.ndarray) -> list[int]:
+        """Positions of similar sets among those in `near`, enough to connect the query with every other group that has one."""
+        found, near = [], near[groups[near] != group]
         stack = [(0, len(self.sets), 0, 0)]
         while stack:
             low, high, depth, overlap = stack.pop()
-            inside = groups[low:high]
-            if (inside[0] in seen) and (high - low == 1 or np.isin(inside, list(seen)).all()):
+            place = near.searchsorted(low)
+            if place == len(near) or near[place] >= high:
                 continue
             end, branches = self._branches(low, high)
             run = self.sets[low][depth:end]
@@ -110,7 +111,7 @@ class PrefixTree:
             if not branches:
                 if 100 * overlap >= self.percent * (len(query) + end - overlap):
                     found.append(low)
-                    seen.add(groups[low])
+                    near = near[groups[near] != groups[low]]
                 continue
             left = len(query) - (int(place[-1]) if len(run) else int(np.searchsorted(query, self.sets[low][end - 1])) if end else 0)
             smallest, largest = int(self.sizes[low:high].min()), int(self.sizes[low:high].max())
@@ -120,13 +121,40 @@ class PrefixTree:
         return found
 
 
+def prefix_size(size: int, percent: int) -> int:
+    """Two similar sets in the same order share one of so many first elements."""
+    return size + size * -percent // 100 + 1
+
+
+def rarest_first(sets: list[np.ndarray]) -> list[np.ndarray]:
+    """The same sets with each element replaced by its rank, from the rarest element to the most frequent."""
+    _, element, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(counts), np.uint64)
+    rank[np.argsort(counts, kind="stable")] = np.arange(len(counts), dtype=np.uint64)
+    return [np.sort(s) for s in np.split(rank[element], np.cumsum([len(s) for s in sets])[:-1])]
+
+
 def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Pairs of similar sets that connect all sets which any chain of similar sets connects."""
-    tree = PrefixTree(sets, percent)
+    tree = PrefixTree(rarest_first(sets), percent)
+    # With first parts longer by n - 1 elements, similar sets share n of them.
+    least = np.array([1 + len(s) * percent // 200 for s in tree.sets])
+    heads = [s[: prefix_size(len(s), percent) + n - 1] for s, n in zip(tree.sets, least)]
+    elements = np.concatenate(heads)
+    order = np.argsort(elements, kind="stable")
+    owners, elements = np.repeat(np.arange(len(heads)), [len(h) for h in heads])[order], elements[order]
     groups = np.arange(len(sets))
     links = []
     for i, query in enumerate(tree.sets):
-        for j in tree.link(query, int(groups[i]), groups):
+        if (groups == groups[i]).all():
+            break
+        starts, ends = (np.searchsorted(elements, heads[i], side) for side in ("left", "right"))
+        shared = np.flatnonzero(ends - starts > 1)
+        if not len(shared):
+            continue
+        counts = np.bincount(np.concatenate([owners[starts[k] : ends[k]] for k in shared]), minlength=len(sets))
+        near = np.flatnonzero(counts >= np.minimum(least, least[i]))
+        for j in tree.link(query, int(groups[i]), groups, near):
             links.append((tree.order[i], tree.order[j]))
             groups[groups == groups[j]] = groups[i]
     return links
@@ -148,6 +176,13 @@ def _links(width: int, percent: int):
     return find
 
 
+def _members(keyed: DataFrame) -> DataFrame:
+    """Sets that share a key, each (`node`) with the least set under that key (`hub`), which is a member itself."""
+    hub = F.min("node").over(Window.partitionBy("part_key"))
+    met = saved(keyed.select("node", hub.alias("hub")).where("hub < node").select("hub", "node").distinct())
+    return met.union(met.select("hub", F.col("hub").alias("node")).distinct())
+
+
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """Adds `n_shingles` and `component_id`, the least key that a chain of similar documents leads to.
 
@@ -179,9 +214,25 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     # Equal sets are one node from here on, and only that node's text is read again.
     classes = sketches.where("same is not null and node is not null").groupBy("same").agg(F.min("node").alias("node"))
     keyed = texts.join(classes.select("node"), "node", "left_semi").select("node", "text").mapInArrow(keys, "node bigint, part_key bigint")
-    hub = F.min("node").over(Window.partitionBy("part_key"))
-    met = saved(keyed.select("node", hub.alias("hub")).where("hub < node").select("hub", "node").distinct())
-    members = met.union(met.select("hub", F.col("hub").alias("node")).distinct())
+    members = _members(keyed)
+    # Many sets under one key often have just a passage in common, so they meet again under their rarest n-grams.
+    crowded = members.groupBy("hub").agg(F.count("*").alias("size")).where(F.col("size") > SETS_PER_TREE).select("hub")
+    if not crowded.isEmpty():
+
+        def every(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.RecordBatch]:
+            for nodes, texts in in_slices((batch["node"], batch["text"]) for batch in batches):
+                sets = [shingles(t.as_py().encode(), width) for t in texts]
+                sizes = [len(s) for s in sets]
+                first = [prefix_size(n, percent) for n in sizes]
+                columns = [np.repeat(nodes.to_numpy(), sizes), np.repeat(np.array(first, np.int64), sizes), np.concatenate(sets).view(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "first", "part_key"])
+
+        nodes = members.join(crowded, "hub", "left_semi").select("node").distinct()
+        grams = texts.join(nodes, "node", "left_semi").select("node", "text").mapInArrow(every, "node bigint, first bigint, part_key bigint")
+        shared = grams.groupBy("part_key").agg(F.count("*").alias("rows"))
+        place = F.row_number().over(Window.partitionBy("node").orderBy("rows", "part_key"))
+        rarest = grams.join(shared, "part_key").withColumn("place", place).where("place <= first")
+        members = saved(members.join(crowded, "hub", "left_anti").union(_members(rarest)).distinct())
     sizes = members.groupBy("hub").agg(F.ceil(F.count("*") / SETS_PER_TREE).alias("parts"))
     total = members.count()
     candidates = texts.select("node", "text").join(members.select("node").distinct(), "node", "left_semi")

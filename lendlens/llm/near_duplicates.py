@@ -28,6 +28,9 @@ from lendlens.llm.storage import in_slices, saved
 
 #: Sets held in one prefix tree; larger groups are searched in parts of this size, each against each.
 SETS_PER_TREE = 1_000
+#: Texts that hold an n-gram before it counts as frequent, and how many frequent ones are sent to all tasks at most (16 MB).
+FREQUENT = 50
+MOST_FREQUENT = 1 << 20
 
 
 def shingles(text: bytes, width: int) -> np.ndarray:
@@ -134,8 +137,8 @@ def rarest_first(sets: list[np.ndarray]) -> list[np.ndarray]:
     return [np.sort(s) for s in np.split(rank[element], np.cumsum([len(s) for s in sets])[:-1])]
 
 
-def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Pairs of similar sets that connect all sets which any chain of similar sets connects."""
+def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """A number for each set, the same for two sets if a chain of similar sets connects them."""
     tree = PrefixTree(rarest_first(sets), percent)
     # With first parts longer by n - 1 elements, similar sets share n of them.
     least = np.array([1 + len(s) * percent // 200 for s in tree.sets])
@@ -144,7 +147,6 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     order = np.argsort(elements, kind="stable")
     owners, elements = np.repeat(np.arange(len(heads)), [len(h) for h in heads])[order], elements[order]
     groups = np.arange(len(sets))
-    links = []
     for i, query in enumerate(tree.sets):
         if (groups == groups[i]).all():
             break
@@ -155,9 +157,8 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
         counts = np.bincount(np.concatenate([owners[starts[k] : ends[k]] for k in shared]), minlength=len(sets))
         near = np.flatnonzero(counts >= np.minimum(least, least[i]))
         for j in tree.link(query, int(groups[i]), groups, near):
-            links.append((tree.order[i], tree.order[j]))
             groups[groups == groups[j]] = groups[i]
-    return links
+    return groups[np.argsort(tree.order)]
 
 
 def _links(width: int, percent: int):
@@ -170,8 +171,12 @@ def _links(width: int, percent: int):
         nodes, texts, pairs = table["node"].to_numpy(), table["text"], []
         for members in np.split(order, cuts[1:]):
             sets = [shingles(texts[int(i)].as_py().encode(), width) for i in members]
-            pairs += [(nodes[members[a]], nodes[members[b]]) for a, b in linked_sets(sets, percent)]
-        return pa.table({"a": pa.array([p[0] for p in pairs], pa.int64()), "b": pa.array([p[1] for p in pairs], pa.int64())})
+            # Every set is linked with the least of its group, which leaves little to do where groups meet.
+            groups, least = linked_sets(sets, percent), np.full(len(sets), np.iinfo(np.int64).max)
+            np.minimum.at(least, groups, nodes[members])
+            pairs.append(np.stack([least[groups], nodes[members]])[:, least[groups] < nodes[members]])
+        a, b = np.concatenate(pairs, axis=1) if pairs else np.empty((2, 0), np.int64)
+        return pa.table({"a": a, "b": b})
 
     return find
 
@@ -183,6 +188,39 @@ def _members(keyed: DataFrame) -> DataFrame:
     return met.union(met.select("hub", F.col("hub").alias("node")).distinct())
 
 
+def _rarest_grams(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """As many of the rarest n-grams (`part_key`) of each text (`node`) as similar sets need to share one.
+
+    Any common order of n-grams gives right results. Here frequent ones come last,
+    by their number of texts, and all others first, by hash.
+    """
+
+    def every(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.RecordBatch]:
+        for (found,) in in_slices((batch["text"],) for batch in batches):
+            sets = [shingles(t.as_py().encode(), width) for t in found]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64))], ["gram"])
+
+    counted = saved(texts.select("text").mapInArrow(every, "gram bigint").groupBy("gram").agg(F.count("*").alias("texts")).where(F.col("texts") >= FREQUENT))
+    # Each n-gram kept makes up more than one part in MOST_FREQUENT of all, so there can't be more of them than that.
+    total = counted.agg(F.sum("texts")).first()[0] or 0
+    frequent = counted.where(F.col("texts") > total // MOST_FREQUENT).orderBy("gram").toArrow()
+    shared = texts.sparkSession.sparkContext.broadcast([frequent[c].to_numpy() for c in ("gram", "texts")])
+
+    def rarest(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.RecordBatch]:
+        grams, counts = shared.value
+        for nodes, found in in_slices((batch["node"], batch["text"]) for batch in batches):
+            first = []
+            for text in found:
+                own = shingles(text.as_py().encode(), width).view(np.int64)
+                place = np.minimum(np.searchsorted(grams, own), max(0, len(grams) - 1))
+                times = np.where(grams[place] == own, counts[place], 0) if len(grams) else np.zeros(len(own), np.int64)
+                first.append(own[np.lexsort((own, times))][: prefix_size(len(own), percent)])
+            repeated = np.repeat(nodes.to_numpy(), [len(f) for f in first])
+            yield pa.RecordBatch.from_arrays([pa.array(repeated), pa.array(np.concatenate(first))], ["node", "part_key"])
+
+    return texts.mapInArrow(rarest, "node bigint, part_key bigint")
+
+
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """Adds `n_shingles` and `component_id`, the least key that a chain of similar documents leads to.
 
@@ -218,20 +256,8 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     # Many sets under one key often have just a passage in common, so they meet again under their rarest n-grams.
     crowded = members.groupBy("hub").agg(F.count("*").alias("size")).where(F.col("size") > SETS_PER_TREE).select("hub")
     if not crowded.isEmpty():
-
-        def every(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.RecordBatch]:
-            for nodes, texts in in_slices((batch["node"], batch["text"]) for batch in batches):
-                sets = [shingles(t.as_py().encode(), width) for t in texts]
-                sizes = [len(s) for s in sets]
-                first = [prefix_size(n, percent) for n in sizes]
-                columns = [np.repeat(nodes.to_numpy(), sizes), np.repeat(np.array(first, np.int64), sizes), np.concatenate(sets).view(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "first", "part_key"])
-
-        nodes = members.join(crowded, "hub", "left_semi").select("node").distinct()
-        grams = texts.join(nodes, "node", "left_semi").select("node", "text").mapInArrow(every, "node bigint, first bigint, part_key bigint")
-        shared = grams.groupBy("part_key").agg(F.count("*").alias("rows"))
-        place = F.row_number().over(Window.partitionBy("node").orderBy("rows", "part_key"))
-        rarest = grams.join(shared, "part_key").withColumn("place", place).where("place <= first")
+        nodes = saved(members.join(crowded, "hub", "left_semi").select("node").distinct())
+        rarest = _rarest_grams(texts.join(nodes, "node", "left_semi").select("node", "text"), width, percent)
         members = saved(members.join(crowded, "hub", "left_anti").union(_members(rarest)).distinct())
     sizes = members.groupBy("hub").agg(F.ceil(F.count("*") / SETS_PER_TREE).alias("parts"))
     total = members.count()
@@ -258,7 +284,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
         )
         more = saved(links(named.join(apart, "hub").select("hub", "node", F.explode(others).alias("part"))))
         if not more.isEmpty():
-            groups = connected_components(edges.union(more))
+            groups = connected_components(groups.select(F.col("component").alias("a"), F.col("node").alias("b")).union(more))
 
     named = sketches.where("same is not null and node is not null").groupBy("same").agg(F.min("node").alias("node")).join(groups, "node", "left")
     found = sketches.join(named.select("same", F.coalesce("component", "node").alias("component")), "same", "left").select(

@@ -41,6 +41,30 @@ def test_article_is_found_without_its_surroundings(spark):
     assert got == {**want, 6: "T\nx z", 7: "", 8: ""}
 
 
+def test_article_keeps_its_headings_and_sections(spark):
+    def long(i: int) -> str:
+        return f"Long text {i} " * 30
+
+    def bodies(i: int) -> dict[str, tuple[str, str]]:
+        body = long(i).strip()
+        return {
+            "heading": (f"<article><h1>Title {i}</h1><div>{body}</div></article>", f"Title {i}\n{body}"),
+            "sections": (f"<div><section>{body}</section><section>Short {i}</section></div>", f"{body}\nShort {i}"),
+            "table": (f"<main><p>Before {i}<table><tr><td>{body}</table><p>After {i}</main>", f"Before {i}\n{body}\nAfter {i}"),
+            "more": ("<div>" + "".join(f"<div>Part {i} {n}</div>" for n in range(i + 1)) + "</div>", "\n".join(f"Part {i} {n}" for n in range(i + 1))),
+            "apart": (f"<h1>Title {i}</h1><div>{body}</div>", f"Title {i}\n{body}"),
+        }
+
+    rows, want = [], {}
+    for i in range(4):
+        for name, (body, text) in bodies(i).items():
+            page = f"<body><div>My site</div>{body}<div>All rights reserved</div></body>"
+            rows += [(f"{name}{i}", f"http://{name}.example/{i}", page), (f"{name}{i} alone", None, f"<body>{body}</body>")]
+            want |= {f"{name}{i}": text, f"{name}{i} alone": text}
+    got = wrappers.extract_main_text(spark.createDataFrame(rows, "page_id string, url string, html string")).collect()
+    assert {r.page_id: r.main_text for r in got} == want
+
+
 def test_neighbours_by_brute_force(spark):
     rng = np.random.default_rng(6)
     points = rng.normal(size=(900, 8)).astype(np.float32)

@@ -1,14 +1,16 @@
 """License scans by conditional compression.
 
 A text that repeats a license notice shrinks far more when the notice is given
-to the compressor as a dictionary. Candidate lines are compressed once without
-and once with each notice; the notice with the largest reduction wins if the
-wording differs from it in few words, which are reported.
+to the compressor as a dictionary. Every passage that differs from a notice in few
+words, which are reported, is compressed once without and once with that notice.
+Of overlapping notices that explain as many words, the largest reduction wins.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -18,6 +20,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlens.llm.decontamination import Pattern
+
 #: Standard notices by SPDX identifier: one-line statements and the headers the licenses recommend.
 NOTICES = {
     "Apache-2.0": [
@@ -45,21 +49,26 @@ NOTICES = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "CC0-1.0": ["Released under CC0 1.0.", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."],
 }
-#: A line is a candidate if it holds a word that notices don't do without.
-CANDIDATE = r"(?i)licen[sc]e|copyright|redistribut|permission is hereby|creative commons|\bCC0?[ -](BY|1\.0)|waived all"
+#: Words that notices don't do without; only the text around them is searched.
+CANDIDATE = r"(?i)licen[sc]e|copyright|redistribut|\bhereby\b|creative\W+commons|\bCC0?\W+(BY|1\.0)|\bwaived\b"
+#: Comment marks at either end of a line.
+MARKS = re.compile(r"(?m)^[ \t>]*(?:<!--|/\*+|\*+/?|//+|#+|;+|--+|%+)|(?:-->|\*+/|\*+|#+|//+)[ \t\r]*$")
 WORDS = re.compile(r"\w+(?:[.-]\w+)*|[^\w\s]")
-FOUND = "array<struct<line:int,license:string,saving:double,differing:int,missing:array<string>,added:array<string>,text:string>>"
+FOUND = "array<struct<line:int,license:string,saving:double,differing:int,missing:array<string>,added:array<string>,start:int,end:int,text:string>>"
 
 
 class LicenseMatcher:
-    """Finds the notice that a line repeats, if any."""
+    """Finds the notices that a text repeats."""
 
     def __init__(self, notices: dict[str, list[str]], max_differing: float) -> None:
         self.plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
         self.max_differing = max_differing
         self.templates = [
-            (name, WORDS.findall(notice.lower()), self._with(notice.lower())) for name, notices_ in notices.items() for notice in notices_
+            (name, words, (Pattern(words), Pattern(words[::-1])), self._with(notice.lower()))
+            for name, notices_ in notices.items() for notice in notices_ if (words := WORDS.findall(notice.lower()))
         ]
+        #: Words that the longest notice spans at most.
+        self.reach = int(max(len(words) for _, words, _, _ in self.templates) * (1 + max_differing)) + 1
 
     @staticmethod
     def _with(notice: str) -> zstandard.ZstdCompressor:
@@ -67,26 +76,75 @@ class LicenseMatcher:
         raw = zstandard.ZstdCompressionDict(notice.encode().rjust(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         return zstandard.ZstdCompressor(level=3, dict_data=raw, write_content_size=False)
 
-    def match(self, line: str) -> dict | None:
-        text = line.lower().encode()
-        alone = len(self.plain.compress(text))
-        ranked = sorted(((alone - len(c.compress(text))) / alone, -i) for i, (_, _, c) in enumerate(self.templates))
-        words = WORDS.findall(line.lower())
-        best = None
-        for saving, i in ranked[::-1][:4]:
-            name, notice, _ = self.templates[-i]
-            steps = SequenceMatcher(None, notice, words, autojunk=False).get_opcodes()
-            # Words before and after the notice belong to the surrounding text.
-            if steps and steps[0][0] == "insert":
-                steps = steps[1:]
-            if steps and steps[-1][0] == "insert":
-                steps = steps[:-1]
-            missing = [w for kind, a, b, _, _ in steps if kind in ("delete", "replace") for w in notice[a:b]]
-            added = [w for kind, _, _, a, b in steps if kind in ("insert", "replace") for w in words[a:b]]
-            differing = max(len(missing), len(added))
-            if differing <= self.max_differing * len(notice) and (best is None or differing < best["differing"]):
-                best = {"license": name, "saving": saving, "differing": differing, "missing": missing, "added": added}
-        return best
+    def _saved(self, passage: bytes, given: zstandard.ZstdCompressor) -> float:
+        """The share of a passage's compressed size that a notice saves."""
+        alone = len(self.plain.compress(passage))
+        return (alone - len(given.compress(passage))) / alone
+
+    def _blocks(self, text: str, starts: list[int]) -> Iterator[tuple[int, int]]:
+        """Runs of words (first, end) around those that notices don't do without; each notice lies wholly in one of them."""
+        end = first = 0
+        for found in re.finditer(CANDIDATE, text):
+            word = bisect_right(starts, found.start()) - 1
+            if word - self.reach > end:
+                if end > first:
+                    yield first, end
+                first = word - self.reach
+            end = min(len(starts), word + self.reach)
+            while end - first > 4 * self.reach:
+                yield first, first + 4 * self.reach
+                first += 3 * self.reach
+        if end > first:
+            yield first, end
+
+    @staticmethod
+    def _occurrences(pattern: Pattern, backward: Pattern, most: int, words: list[str]) -> Iterator[tuple[int, int]]:
+        """Non-overlapping parts (first, end) of the words that are within so many edits of a notice, the closest first."""
+        size, parts = len(pattern.text), [(0, len(words))]
+        while parts:
+            low, high = parts.pop()
+            edits, end = pattern.best_end(words[low:high])
+            if edits <= most and end:
+                end += low
+                begin = end - backward.best_end(words[max(low, end - size - most) : end][::-1])[1]
+                yield begin, end
+                parts += [(a, b) for a, b in ((low, begin), (end, high)) if b - a >= size - most]
+
+    def notices(self, text: str) -> list[dict]:
+        """All notices in a text that don't overlap, in text order; of those that do, the one that explains most words."""
+        plain = MARKS.sub(lambda m: " " * len(m[0]), text)
+        spans = [m.span() for m in WORDS.finditer(plain)]
+        words = [plain[a:b].lower() for a, b in spans]
+
+        def passage(first: int, end: int) -> bytes:
+            return " ".join(plain[spans[first][0] : spans[end - 1][1]].lower().split()).encode()
+
+        hits = []
+        for first, end in self._blocks(plain, [a for a, _ in spans]):
+            block = Counter(words[first:end])
+            for name, notice, patterns, given in self.templates:
+                allowed = int(self.max_differing * len(notice))
+                if (Counter(notice) - block).total() > allowed:
+                    continue
+                # A replaced word is one edit, a word missing here and one added there are two.
+                for a, b in self._occurrences(*patterns, 2 * allowed, words[first:end]):
+                    a, b = a + first, b + first
+                    steps = SequenceMatcher(None, notice, words[a:b], autojunk=False).get_opcodes()
+                    missing = [w for kind, i, j, _, _ in steps if kind in ("delete", "replace") for w in notice[i:j]]
+                    added = [w for kind, _, _, i, j in steps if kind in ("insert", "replace") for w in words[a + i : a + j]]
+                    differing = max(len(missing), len(added))
+                    if differing <= allowed:
+                        saving = self._saved(passage(a, b), given)
+                        hit = {"license": name, "saving": saving, "differing": differing, "missing": missing, "added": added}
+                        hits.append((2 * differing - len(notice), -saving, a, b, hit))
+        taken: set[int] = set()
+        chosen = []
+        for _, _, a, b, hit in sorted(hits, key=lambda h: h[:4]):
+            if taken.isdisjoint(range(a, b)):
+                taken.update(range(a, b))
+                start, end = spans[a][0], spans[b - 1][1]
+                chosen.append(hit | {"start": start, "end": end, "text": text[start:end]})
+        return sorted(chosen, key=lambda h: h["start"])
 
 
 @lru_cache(1)
@@ -99,8 +157,8 @@ def license_notices(text: str, max_differing: float = 0.15) -> Column:
 
     A notice counts if at most `max_differing` of its words are missing or
     replaced. Each hit has its line number from 0, the SPDX identifier, the share
-    of compressed size that the notice saves, and the differing words. Null and
-    empty texts give an empty array.
+    of compressed size that the notice saves, the differing words, and where it
+    starts and ends in its line. Null and empty texts give an empty array.
     """
     lines = F.filter(
         F.transform(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), lambda t, i: F.struct(i.alias("line"), t.alias("text"))),
@@ -114,12 +172,13 @@ def license_notices(text: str, max_differing: float = 0.15) -> Column:
             pa.struct(
                 [
                     ("line", pa.int32()), ("license", pa.string()), ("saving", pa.float64()), ("differing", pa.int32()),
-                    ("missing", pa.list_(pa.string())), ("added", pa.list_(pa.string())), ("text", pa.string()),
+                    ("missing", pa.list_(pa.string())), ("added", pa.list_(pa.string())),
+                    ("start", pa.int32()), ("end", pa.int32()), ("text", pa.string()),
                 ]
             )
         )
         for rows in batches:
-            yield pa.array([[c | m for c in row if (m := matcher.match(c["text"]))] for row in rows.to_pylist()], kind)
+            yield pa.array([[{"line": c["line"]} | m for c in row for m in matcher.notices(c["text"])] for row in rows.to_pylist()], kind)
 
     return found(lines)
 

@@ -168,3 +168,14 @@ def test_license_notices_and_their_differences(spark, nothing):
         (0, 1, "MIT", 0), (1, 0, "CC-BY-NC-4.0", 0), (2, 0, "CC-BY-4.0", 0), (4, 0, "GPL-3.0", 1),
     }
     assert licenses.scan_licenses(nothing).count() == 0
+
+
+def test_every_notice_of_a_line_is_found(spark):
+    every = [(name, notice) for name, notices in licenses.NOTICES.items() for notice in notices] * 3
+    texts = [
+        "Released under the MIT License. Licensed under the Apache License, Version 2.0.",
+        " ".join(f"Part {i} has its own terms. {notice}" for i, (_, notice) in enumerate(every)),
+    ]
+    rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id", "start").collect()
+    assert [r.license for r in rows] == ["MIT", "Apache-2.0", *(name for name, _ in every)]
+    assert all(r.text == texts[r.doc_id][r.start : r.end] and r.differing == 0 for r in rows)

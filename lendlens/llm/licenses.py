@@ -143,7 +143,7 @@ class LicenseMatcher:
             if taken.isdisjoint(range(a, b)):
                 taken.update(range(a, b))
                 start, end = spans[a][0], spans[b - 1][1]
-                chosen.append(hit | {"start": start, "end": end, "text": text[start:end]})
+                chosen.append(hit | {"line": text.count("\n", 0, start), "start": start, "end": end, "text": text[start:end]})
         return sorted(chosen, key=lambda h: h["start"])
 
 
@@ -153,18 +153,14 @@ def _standard(max_differing: float) -> LicenseMatcher:
 
 
 def license_notices(text: str, max_differing: float = 0.15) -> Column:
-    """The license notices in a text column, in line order.
+    """The license notices in a text column, in text order, also those wrapped over several lines.
 
     A notice counts if at most `max_differing` of its words are missing or
-    replaced. Each hit has its line number from 0, the SPDX identifier, the share
-    of compressed size that the notice saves, the differing words, and where it
-    starts and ends in its line. Null and empty texts give an empty array.
+    replaced; line breaks and comment marks don't. Each hit has the number of its
+    first line from 0, the SPDX identifier, the share of compressed size that the
+    notice saves, the differing words, and where it starts and ends in the text.
+    Null and empty texts give an empty array.
     """
-    lines = F.filter(
-        F.transform(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), lambda t, i: F.struct(i.alias("line"), t.alias("text"))),
-        lambda x: x["text"].rlike(CANDIDATE),
-    )
-
     @F.arrow_udf(FOUND)
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         matcher = _standard(max_differing)
@@ -177,16 +173,16 @@ def license_notices(text: str, max_differing: float = 0.15) -> Column:
                 ]
             )
         )
-        for rows in batches:
-            yield pa.array([[{"line": c["line"]} | m for c in row for m in matcher.notices(c["text"])] for row in rows.to_pylist()], kind)
+        for texts in batches:
+            yield pa.array([matcher.notices(t.as_py() or "") for t in texts], kind)
 
-    return found(lines)
+    return found(F.col(text))
 
 
 def scan_licenses(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per license notice: the key, the line, the license and how the wording differs.
 
-    Documents without a notice give no row. Only documents with a candidate line
+    Documents without a notice give no row. Only documents with a candidate word
     leave the JVM.
     """
     return (

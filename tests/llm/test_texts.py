@@ -179,3 +179,16 @@ def test_every_notice_of_a_line_is_found(spark):
     rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id", "start").collect()
     assert [r.license for r in rows] == ["MIT", "Apache-2.0", *(name for name, _ in every)]
     assert all(r.text == texts[r.doc_id][r.start : r.end] and r.differing == 0 for r in rows)
+
+
+def test_notices_wrapped_over_lines_are_found(spark):
+    texts = [
+        "/*\n * Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+        " * of this software and associated documentation files (the \"Software\"), to deal\n */",
+        "x = 1\n# Redistribution and use in source and binary forms, with or without\n"
+        "# modification, are permitted provided that the following conditions are\r\n# met:",
+        "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+        "the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.",
+    ]
+    rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.line, r.license, r.differing) for r in rows} == {(0, 1, "MIT", 0), (1, 1, "BSD-3-Clause", 0), (2, 0, "GPL-3.0", 0)}

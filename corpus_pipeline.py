@@ -24,9 +24,15 @@ def keep_good(spark: SparkSession, documents: DataFrame, tables: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
-    """Of documents that share 80 % of their five-word runs, keeps the one with the least id."""
-    found = near_duplicates.near_duplicates(documents)
-    return found.where(F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True))).select(documents.columns)
+    """Of documents that share 80 % of their five-word runs, keeps one row: one with the least id.
+
+    A second row would make the next stage cut both, as passages that occur twice.
+    Rows without an id take part under a number above all ids, made from their text.
+    """
+    number = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    found = near_duplicates.near_duplicates(documents.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), number)), "_key")
+    least = found.where(F.col("component_id") == F.col("_key"))
+    return least.groupBy("component_id").agg(F.min_by(F.struct(*documents.columns), F.xxhash64("text")).alias("_row")).select("_row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:

@@ -11,6 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lendlens.llm import automaton, bpe, decontamination, licenses, near_duplicates, sharding, suffix_array
 from lendlens.llm.components import connected_components
 
@@ -192,3 +193,12 @@ def test_notices_wrapped_over_lines_are_found(spark):
     ]
     rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {(r.doc_id, r.line, r.license, r.differing) for r in rows} == {(0, 1, "MIT", 0), (1, 1, "BSD-3-Clause", 0), (2, 0, "GPL-3.0", 0)}
+
+
+def test_repeated_rows_stay_once(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(50)) for name in "abcd"]
+    rows = [(1, texts[0])] * 3 + [(None, texts[1])] * 2 + [(4, texts[2]), (None, texts[2]), (3, texts[2] + " end"), (5, texts[3])]
+    documents = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    kept = corpus_pipeline.cut_repeated_passages(spark, corpus_pipeline.keep_one_of_each_group(spark, documents, ""), "")
+    want = [(1, texts[0]), (None, texts[1]), (3, texts[2] + " end"), (5, texts[3])]
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted(((i, t, len(t)) for i, t in want), key=repr)

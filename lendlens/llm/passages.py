@@ -8,6 +8,8 @@ What searches a group is up to the caller: a suffix array or an automaton.
 2. Anchors that occur once are dropped.
 3. Of equal contexts one is fetched from its document, with the number of times
    it occurs, and handed to the search together with those of the same anchors.
+   Windows of an anchor with very many places are parted by a second, longer anchor
+   from another hash order, so that a common phrase doesn't fill one group.
 4. The windows found repeated go back to all documents that hold the context.
 """
 
@@ -21,10 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.llm.anchors import find_anchors
+from lendlens.llm.hashing import mixed
 from lendlens.llm.storage import saved
 
 #: Anchors of the corpus for each group of contexts searched in one piece; about a tenth of them are fetched.
 ANCHORS_PER_GROUP = 30_000
+#: Places of one anchor beyond which its windows are dealt out by a second anchor as well.
+CROWDED = 3_000
 
 #: Unit values of a text given as bytes, and the pieces of it that runs of units (first, end) span.
 Values = Callable[[bytes], np.ndarray]
@@ -59,31 +64,42 @@ def repeated_windows(documents: DataFrame, row: str, text: str, length: int, wid
     anchors = sketches.select("number", F.inline(F.arrays_zip(*names)))
     groups = 1 + (sketches.agg(F.sum(F.size("anchor"))).first()[0] or 0) // ANCHORS_PER_GROUP
 
-    shared = anchors.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
+    shared = anchors.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor", (F.col("times") > CROWDED).alias("crowded"))
     places = anchors.join(shared, "anchor")
-    contexts = places.groupBy("anchor", "context").agg(F.count("*").alias("times"), F.min(F.struct("number", "first", "last")).alias("at"))
+    contexts = places.groupBy("anchor", "context").agg(F.count("*").alias("times"), F.bool_or("crowded").alias("crowded"), F.min(F.struct("number", "first", "last")).alias("at"))
     wanted = contexts.groupBy("at.number").agg(
-        F.collect_list(F.struct("anchor", "context", "times", "at.first", F.col("at.last").alias("last"))).alias("wanted")
+        F.collect_list(F.struct("anchor", "context", "times", "crowded", "at.first", F.col("at.last").alias("last"))).alias("wanted")
     )
 
+    def parted(piece: bytes) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+        """The second anchors of a context's windows, where the windows of each start, and their text."""
+        found = find_anchors(mixed(~values(piece)), length, (width + length) // 2)
+        return found.anchor, found.first, slices(piece, found.first, found.last + length)
+
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for body, asked in zip(batch[text], batch["wanted"]):
                 asked = pa.RecordBatch.from_struct_array(asked.values)
                 pieces = slices(body.as_py().encode(), asked["first"].to_numpy(), asked["last"].to_numpy() + length)
-                yield pa.RecordBatch.from_arrays([asked["anchor"], asked["context"], asked["times"], pa.array(pieces, pa.binary())], ["anchor", "context", "times", "piece"])
+                parts = [parted(p) if c else ([0], [0], [p]) for p, c in zip(pieces, asked["crowded"].to_pylist())]
+                which = np.repeat(np.arange(len(parts)), [len(p[2]) for p in parts])
+                second, offset = (np.concatenate([np.empty(0, np.int64), *(p[i] for p in parts)]).astype(np.int64) for i in (0, 1))
+                yield pa.RecordBatch.from_arrays(
+                    [*(asked[c].take(pa.array(which)) for c in ("anchor", "context", "times")), pa.array(second), pa.array(offset), pa.array([x for p in parts for x in p[2]], pa.binary())],
+                    ["anchor", "context", "times", "second", "offset", "piece"],
+                )
 
     def find(table: pa.Table) -> pa.Table:
         found = search(table["piece"].to_pylist(), table["times"].to_numpy())
         counts = np.array([len(f) for f in found])
         which = np.repeat(np.arange(len(found)), counts)
-        runs = np.concatenate([np.empty((0, 2), np.int64), *found]).astype(np.int32)
+        runs = (np.concatenate([np.empty((0, 2), np.int64), *found]) + table["offset"].to_numpy()[which, None]).astype(np.int32)
         return pa.table({"anchor": table["anchor"].take(which), "context": table["context"].take(which), "start": runs[:, 0], "end": runs[:, 1]})
 
     # All columns are read, wanted or not, so that Spark shuffles the documents once for this join and the caller's.
-    pieces = documents.join(wanted.join(rows, "number").select(F.col("row").alias(row), "wanted"), row).mapInArrow(fetch, "anchor bigint, context bigint, times bigint, piece binary")
+    pieces = documents.join(wanted.join(rows, "number").select(F.col("row").alias(row), "wanted"), row).mapInArrow(fetch, "anchor bigint, context bigint, times bigint, second bigint, offset bigint, piece binary")
     repeated = (
-        pieces.groupBy(F.pmod("anchor", F.lit(groups)).alias("group")).applyInArrow(find, "anchor bigint, context bigint, start int, end int")
+        pieces.groupBy(F.pmod(F.col("anchor").bitwiseXOR(F.col("second")), F.lit(groups)).alias("group")).applyInArrow(find, "anchor bigint, context bigint, start int, end int")
     )
     return (
         places.join(repeated, ["anchor", "context"])

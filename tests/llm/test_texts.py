@@ -12,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lendlens.llm import automaton, bpe, decontamination, licenses, near_duplicates, sharding, suffix_array
+from lendlens.llm import automaton, bpe, decontamination, licenses, near_duplicates, passages, sharding, suffix_array
 from lendlens.llm.components import connected_components
+from lendlens.llm.hashing import run_hashes
 
 SCHEMA = "doc_id long, text string, source string, shard string, removed int, component_id string"
 
@@ -58,7 +59,9 @@ def covered(texts: list, length: int) -> list[list[bool]]:
     return found
 
 
-def test_repeated_strings_by_brute_force(documents, nothing):
+@pytest.mark.parametrize("crowded", [3000, 1])
+def test_repeated_strings_by_brute_force(documents, nothing, monkeypatch, crowded):
+    monkeypatch.setattr(passages, "CROWDED", crowded)
     texts = [(t or "").encode() for t in made_up_texts()]
     want = {i: bytes(b for b, gone in zip(t, m) if not gone) for i, (t, m) in enumerate(zip(texts, covered(texts, 60)))}
     got = suffix_array.remove_repeated_strings(documents, length=60)
@@ -67,7 +70,9 @@ def test_repeated_strings_by_brute_force(documents, nothing):
     assert suffix_array.remove_repeated_strings(nothing).count() == 0
 
 
-def test_repeated_words_by_brute_force(documents, nothing):
+@pytest.mark.parametrize("crowded", [3000, 1])
+def test_repeated_words_by_brute_force(documents, nothing, monkeypatch, crowded):
+    monkeypatch.setattr(passages, "CROWDED", crowded)
     texts = [re.findall(r"[^\x20\x09-\x0D]+", t or "") for t in made_up_texts()]
     want = {i: ([w for w, gone in zip(t, m) if not gone], len(t), sum(m)) for i, (t, m) in enumerate(zip(texts, covered(texts, 12)))}
     got = automaton.remove_repeated_words(documents, length=12).collect()
@@ -202,3 +207,23 @@ def test_repeated_rows_stay_once(spark):
     kept = corpus_pipeline.cut_repeated_passages(spark, corpus_pipeline.keep_one_of_each_group(spark, documents, ""), "")
     want = [(1, texts[0]), (None, texts[1]), (3, texts[2] + " end"), (5, texts[3])]
     assert sorted(map(tuple, kept.collect()), key=repr) == sorted(((i, t, len(t)) for i, t in want), key=repr)
+
+
+def test_a_common_phrase_does_not_fill_one_group(spark, monkeypatch):
+    monkeypatch.setattr(passages, "CROWDED", 100)
+    monkeypatch.setattr(passages, "ANCHORS_PER_GROUP", 100)
+    rng = random.Random(5)
+    # The phrase of least hash is the anchor of all windows that hold it.
+    phrases = [[f"common{n}x{i}" for i in range(8)] for n in range(500)]
+    phrase = min(phrases, key=lambda p: run_hashes(automaton.word_hashes(" ".join(p).encode()), 8)[0])
+    rows = [(i, " ".join([*(f"w{rng.random()}" for _ in range(30)), *phrase, *(f"w{rng.random()}" for _ in range(30))])) for i in range(1500)]
+    rows += [(1500, rows[0][1])]
+    searched = automaton.search_automaton(35)
+
+    def search(pieces, times):
+        assert len(pieces) < 500
+        return searched(pieces, times)
+
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = passages.repeated_windows(documents, "doc_id", "text", 35, 8, automaton.word_hashes, automaton.word_slices, search).collect()
+    assert {r.doc_id for r in found} == {0, 1500}

@@ -58,6 +58,12 @@ def parse_amount(number: Column, unit: Column) -> Column:
     return F.try_multiply(value, factor).cast("decimal(30,2)")
 
 
+def written_amount(col: Column) -> Column:
+    """Exact yuan from an amount as written: '19,300.00', '7.8600万元'; null without a number."""
+    plain = F.regexp_replace(col, f"[,{WS}]", "")
+    return parse_amount(F.regexp_extract(plain, r"([0-9]+(?:\.[0-9]+)?)", 1), F.regexp_extract(plain, "(亿元|万元|元)", 1))
+
+
 def epoch_ms_to_date(col: Column) -> Column:
     """Epoch milliseconds to the UTC calendar date, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(col.cast("bigint") / 86_400_000).cast("int"))
@@ -88,8 +94,8 @@ def trim_affixes(col: Column, left: int, right: int) -> Column:
 
 
 def sentinels_to_null(col: Column) -> Column:
-    """NULL for the crawlers' failure markers, the value otherwise."""
-    return F.when(~trim_unicode(col).isin(*SENTINELS), col)
+    """NULL for the crawlers' failure markers, in any case and however padded; the value otherwise."""
+    return F.when(~F.lower(trim_unicode(col)).isin(*[marker.lower() for marker in SENTINELS]), col)
 
 
 BID_TIME_FULL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"

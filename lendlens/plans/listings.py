@@ -1,10 +1,8 @@
-"""Parsers for further listing layouts: investor detail pages, due-date feeds
-and people-search pages.
+"""Parsers for people-search and profile pages.
 
-Each job takes a DataFrame of stored pages (``page_id``, ``url``,
-``fetched_at``, ``body`` plus any layout columns) and returns typed rows.
-HTML is parsed once per page by the shared extractor; JSON is read with
-declared schemas; repeated fetches resolve to the latest fetch per key.
+Each job takes a DataFrame of stored pages (``page_id``, ``url``, ``body``)
+and returns typed rows.  HTML is parsed once per page by the shared extractor;
+the JSON inside is read with a declared schema.
 """
 
 from __future__ import annotations
@@ -12,158 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlens.functions.parsing import date_from_text, parse_bid_time, parse_rate, parse_yuan, trim_unicode
-from lendlens.operators.current import latest_by_struct
-from lendlens.operators.html import html_fields, html_records
-from lendlens.session import checkpoint_dir
-
-LOAN_ID_IN_URL = r"/invest/([^/?]+)/"
-
-
-def investor_detail_header(pages: DataFrame) -> DataFrame:
-    """Loan header of each investor detail page: title, date, page count and the
-    alternating maturity/rate cells of the first investor line."""
-    fields = {
-        "heads": "li.sy_liqi_li1",
-        "nums": "span.sy_liqi_num",
-        "total": "p.page_all",
-    }
-    found = html_fields(pages, ["page_id", "url", "fetched_at"], fields)
-    title = trim_unicode(F.substring_index(F.get(F.col("heads"), 0), "：", -1))
-    return found.select(
-        "page_id",
-        "fetched_at",
-        F.regexp_extract("url", LOAN_ID_IN_URL, 1).alias("loan_id"),
-        F.regexp_extract("url", r"[?&]page=([0-9]+)", 1).try_cast("int").alias("page_no"),
-        title.alias("title"),
-        date_from_text(F.get(F.col("heads"), 1)).alias("issue_date"),
-        F.regexp_extract(F.get(F.col("nums"), 0), r"([0-9]+)", 1).try_cast("int").alias("maturity_months"),
-        parse_rate(F.get(F.col("nums"), 1)).alias("rate"),
-        F.regexp_extract(F.get(F.col("total"), 0), r"([0-9]+)", 1).try_cast("int").alias("pages"),
-    )
-
-
-def feed_investor_rows(pages: DataFrame) -> DataFrame:
-    """One row per investor bid on paged loan detail pages, with the loan's date and title.
-
-    Bids come from ``tr.bid`` rows and the loan header from the same parse of
-    each page; the header is taken from the loan's lowest stored page.  A bid
-    listed on two pages (lists shift while crawled) is kept once, from its
-    latest fetch.
-    """
-    rows = html_records(
-        pages,
-        ["page_id", "url", "fetched_at"],
-        "tr.bid",
-        {"tender_id": "td.tid", "account": "td.account", "amount": "span.sy_liqi_jine", "addtime": "td.time"},
-        page_fields={"head_title": ("li.sy_liqi_li1", 0), "head_date": ("li.sy_liqi_li1", 1)},
-    ).select(
-        F.regexp_extract("url", LOAN_ID_IN_URL, 1).alias("loan_id"),
-        F.regexp_extract("url", r"[?&]page=([0-9]+)", 1).try_cast("int").alias("page_no"),
-        F.col("tender_id").try_cast("bigint").alias("tender_id"),
-        F.col("account"),
-        parse_yuan(F.col("amount")).alias("amount"),
-        parse_bid_time(F.col("addtime")).alias("bid_time"),
-        trim_unicode(F.substring_index(F.col("head_title"), "：", -1)).alias("title"),
-        date_from_text(F.col("head_date")).alias("issue_date"),
-        "fetched_at",
-        "page_id",
-        "pos",
-    )
-    # Both the bids and the headers come from this one parse; the parsed rows
-    # are checkpointed to the shared folder so the Python parse is not rerun
-    # for the second branch.
-    checkpoint_dir(rows.sparkSession)
-    rows = rows.checkpoint(eager=True)
-    latest = latest_by_struct(rows.filter(F.col("tender_id").isNotNull()), ["tender_id"], ["fetched_at", "page_id", "pos"])
-    header = first_stored_page(rows.select("loan_id", "page_no", "fetched_at", "page_id", "issue_date", "title")).select(
-        "loan_id", "issue_date", "title"
-    )
-    return latest.drop("issue_date", "title").join(header, "loan_id", "left").select(
-        "loan_id", "tender_id", "account", "amount", "bid_time", "issue_date", "title"
-    )
-
-
-def first_stored_page(header: DataFrame) -> DataFrame:
-    """Per loan, the header of its lowest-numbered stored page (latest fetch of it)."""
-    ranked = header.withColumn("_first", F.negative(F.col("page_no")))
-    return latest_by_struct(ranked, ["loan_id"], ["_first", "fetched_at", "page_id"]).drop("_first")
-
-
-def feed_loan_summary(pages: DataFrame) -> DataFrame:
-    """One row per loan from its first stored detail page: title, date, maturity and
-    rate (the first investor line's cells) and the reported page count."""
-    # The page number is in the URL, so each loan's lowest stored page is
-    # chosen before any page is parsed.
-    keyed = pages.withColumn("_loan", F.regexp_extract("url", LOAN_ID_IN_URL, 1)).withColumn(
-        "_page", F.regexp_extract("url", r"[?&]page=([0-9]+)", 1).try_cast("int")
-    )
-    lowest = keyed.groupBy("_loan").agg(F.min("_page").alias("_page"))
-    chosen = keyed.join(lowest, ["_loan", "_page"], "left_semi").drop("_loan", "_page")
-    return first_stored_page(investor_detail_header(chosen)).select(
-        "loan_id", "issue_date", "title", "maturity_months", "rate", "pages"
-    )
-
-
-def missing_detail_pages(pages: DataFrame) -> DataFrame:
-    """Detail pages a loan reports (its page count) that are not stored yet: the
-    requests a crawl still has to make."""
-    header = investor_detail_header(pages)
-    totals = header.groupBy("loan_id").agg(F.max("pages").alias("pages"))
-    wanted = totals.select("loan_id", F.explode(F.when(F.col("pages") >= 1, F.sequence(F.lit(1), F.col("pages")))).alias("page_no"))
-    return wanted.join(header.select("loan_id", "page_no"), ["loan_id", "page_no"], "left_anti")
-
-
-DUE_LIST_SCHEMA = "struct<project: array<struct<id: string, amount: string, apr: string, period: string, name: string>>>"
-
-
-def feed_due_date_listing(lists: DataFrame, details: DataFrame) -> DataFrame:
-    """Loans per term class from JSON list pages, with due date and title from details.
-
-    List entries carry amount (万元), rate, term in days (``30天``) and an
-    anchor tag as the name; the detail page states the due date.  Issue
-    date is the due date minus the term; maturity in months is ceil(days/30).
-    """
-    parsed = lists.select("page_id", "fetched_at", "term_class", F.from_json("body", DUE_LIST_SCHEMA).alias("j"))
-    items = parsed.select("page_id", "fetched_at", "term_class", F.posexplode("j.project").alias("pos", "e"))
-    rows = items.select(
-        F.col("e.id").alias("loan_id"),
-        "term_class",
-        (F.regexp_replace("e.amount", ",", "").try_cast("decimal(26,6)") * F.lit(10000)).cast("decimal(20,2)").alias("amount"),
-        F.regexp_extract("e.apr", r"([0-9]+(?:\.[0-9]+)?)", 1).try_cast("double").alias("rate"),
-        F.regexp_extract("e.period", r"([0-9]+)", 1).try_cast("int").alias("term_days"),
-        trim_unicode(F.regexp_replace("e.name", r"<[^>]*>", "")).alias("list_title"),
-        "fetched_at",
-        "page_id",
-        "pos",
-    ).filter(F.col("loan_id").isNotNull())
-    listing = latest_by_struct(rows, ["loan_id"], ["fetched_at", "page_id", "pos"])
-    found = html_fields(details, ["page_id", "url", "fetched_at"], {"options": "span.option span", "title": "title"})
-    detail = latest_by_struct(
-        found.select(
-            F.regexp_extract("url", r"/project/([^/?#]+)", 1).alias("loan_id"),
-            date_from_text(F.get(F.col("options"), 1)).alias("due_date"),
-            trim_unicode(F.get(F.col("title"), 0)).alias("title"),
-            "fetched_at",
-            "page_id",
-        ),
-        ["loan_id"],
-        ["fetched_at", "page_id"],
-    )
-    joined = listing.join(detail.drop("fetched_at", "page_id"), "loan_id", "left")
-    return joined.select(
-        "loan_id",
-        "term_class",
-        F.date_sub("due_date", F.col("term_days")).alias("issue_date"),
-        "due_date",
-        "amount",
-        "rate",
-        "term_days",
-        F.ceil(F.col("term_days") / 30).cast("int").alias("maturity_months"),
-        F.coalesce(F.col("title"), F.col("list_title")).alias("title"),
-        F.when(F.col("due_date").isNotNull(), F.lit("ok")).otherwise(F.lit("missing")).alias("detail_status"),
-    )
-
+from lendlens.functions.parsing import trim_unicode
+from lendlens.operators.html import html_fields
 
 INCLUDED_SCHEMA = (
     "struct<included: array<struct<`$type`: string, firstName: string, lastName: string, occupation: string>>>"
@@ -207,93 +55,3 @@ def profile_fields(pages: DataFrame) -> DataFrame:
     return found.select(
         "page_id", "url", *[trim_unicode(F.get(F.col(name), 0)).alias(name) for name in PROFILE_FIELDS]
     )
-
-
-def feed_table_listing(lists: DataFrame, details: DataFrame) -> DataFrame:
-    """Loans from table list pages whose ``td.ui-size14`` cells alternate rate and
-    maturity, with amount, date sentence and purpose from each loan's detail page.
-
-    Cells and anchors are read per page in document order and paired by
-    position within that page (cell 2i is the i-th loan's rate, 2i+1 its
-    maturity), so a page never shifts values onto another page's loans.
-    """
-    found = html_fields(
-        lists, ["page_id", "fetched_at"], {"cells": "td.ui-size14", "hrefs": "td.invest-title a@href", "titles": "td.invest-title a@title"}
-    )
-    items = found.select("page_id", "fetched_at", "cells", "titles", F.posexplode("hrefs").alias("pos", "href"))
-    rows = items.select(
-        F.regexp_extract("href", r"/loan/([^/?#]+)", 1).alias("loan_id"),
-        trim_unicode(F.get(F.col("titles"), F.col("pos"))).alias("title"),
-        parse_rate(F.get(F.col("cells"), F.col("pos") * 2)).alias("rate"),
-        F.regexp_extract(F.get(F.col("cells"), F.col("pos") * 2 + 1), r"([0-9]+)", 1).try_cast("int").alias("maturity_months"),
-        "fetched_at",
-        "page_id",
-        "pos",
-    ).filter(F.col("loan_id") != "")
-    listing = latest_by_struct(rows, ["loan_id"], ["fetched_at", "page_id", "pos"]).drop("fetched_at", "page_id", "pos")
-    parts = html_fields(
-        details, ["page_id", "url", "fetched_at"], {"money": "p.text span.span", "dated": "p.uimb10", "items": "li.item span.span"}
-    )
-    detail = latest_by_struct(
-        parts.select(
-            F.regexp_extract("url", r"/loan/([^/?#]+)", 1).alias("loan_id"),
-            parse_yuan(F.get(F.col("money"), 0)).alias("amount"),
-            date_from_text(F.get(F.col("dated"), 0)).alias("issue_date"),
-            trim_unicode(F.get(F.col("items"), 9)).alias("use"),
-            "fetched_at",
-            "page_id",
-        ),
-        ["loan_id"],
-        ["fetched_at", "page_id"],
-    ).drop("fetched_at", "page_id").withColumn("detail_status", F.lit("ok"))
-    joined = listing.join(detail, "loan_id", "left")
-    return joined.select(
-        "loan_id", "issue_date", "amount", "rate", "maturity_months", "title", "use",
-        F.coalesce(F.col("detail_status"), F.lit("missing")).alias("detail_status"),
-    )
-
-
-def feed_plan_listing(lists: DataFrame, details: DataFrame) -> DataFrame:
-    """Loans of every product of a site sharing one plan layout, stacked.
-
-    ``lists`` carries a ``product`` column.  Amounts are listed in 万元 and
-    returned both as written (``amount_wan``) and in exact yuan; the issue
-    date comes from the third ``li.left_bottom`` of the loan's detail page.
-    """
-    plans = html_records(
-        lists,
-        ["page_id", "fetched_at", "product"],
-        "div.plan",
-        {"title": "p.tit", "rate": "dl.rate dt", "term": "dl.date dt", "money": "dl.money dt", "href": "div.tit_w a@href"},
-    )
-    wan = F.regexp_extract(F.regexp_replace(F.col("money"), ",", ""), r"([0-9]+(?:\.[0-9]+)?)", 1)
-    rows = plans.select(
-        "product",
-        F.regexp_extract("href", r"/plan/([^/?#]+)", 1).alias("loan_id"),
-        trim_unicode(F.col("title")).alias("title"),
-        parse_rate(F.col("rate")).alias("rate"),
-        F.regexp_extract(F.col("term"), r"([0-9]+)", 1).try_cast("int").alias("maturity_months"),
-        F.when(wan != "", wan.try_cast("decimal(26,6)")).alias("amount_wan"),
-        "fetched_at",
-        "page_id",
-        "pos",
-    ).filter(F.col("loan_id") != "")
-    listing = latest_by_struct(rows, ["product", "loan_id"], ["fetched_at", "page_id", "pos"]).drop("fetched_at", "page_id", "pos")
-    parts = html_fields(details, ["page_id", "url", "fetched_at"], {"bottom": "li.left_bottom span"})
-    detail = latest_by_struct(
-        parts.select(
-            F.regexp_extract("url", r"/plan/([^/?#]+)", 1).alias("loan_id"),
-            date_from_text(F.get(F.col("bottom"), 2)).alias("issue_date"),
-            "fetched_at",
-            "page_id",
-        ),
-        ["loan_id"],
-        ["fetched_at", "page_id"],
-    ).drop("fetched_at", "page_id").withColumn("detail_status", F.lit("ok"))
-    joined = listing.join(detail, "loan_id", "left")
-    return joined.select(
-        "product", "loan_id", "issue_date", "amount_wan",
-        (F.col("amount_wan") * F.lit(10000)).cast("decimal(20,2)").alias("amount"),
-        "rate", "maturity_months", "title",
-        F.coalesce(F.col("detail_status"), F.lit("missing")).alias("detail_status"),
-    )

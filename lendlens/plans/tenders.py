@@ -100,9 +100,10 @@ def approx_distinct_accounts(spark: SparkSession, tables: str, rsd: float = 0.01
     )
 
 
-def feed_tender_totals(spark: SparkSession, tables: str) -> DataFrame:
-    """Listed amount plus all bids per current loan, dated by the newest bid."""
-    loans = current_loans(read_table(spark, tables, "loan_book", ["platform", "loan_id", "amount", "crawled_at"]))
+def feed_tender_totals(spark: SparkSession, tables: str, carry: list[str] | None = None) -> DataFrame:
+    """Listed amount plus all bids per current loan, dated by the newest bid; ``carry`` names further loan columns to keep."""
+    carry = carry or []
+    loans = current_loans(read_table(spark, tables, "loan_book", ["platform", "loan_id", "amount", "crawled_at", *carry]))
     bids = distinct_bids(read_table(spark, tables, "tenders", ["tender_id", "platform", "loan_id", "amount", "addtime"]))
     per_loan = bids.groupBy(*LOAN_KEY).agg(
         F.count(F.lit(1)).alias("tenders"),
@@ -118,6 +119,7 @@ def feed_tender_totals(spark: SparkSession, tables: str) -> DataFrame:
         (F.coalesce(F.col("amount"), F.lit(0)) + tender_sum).cast("decimal(30,2)").alias("amount_total"),
         "last_tender_at",
         utc_date(F.col("last_tender_at")).alias("last_tender_date"),
+        *carry,
     )
 
 

@@ -23,6 +23,14 @@ SCHEMAS = {
         "page_id bigint, source string, kind string, page_no int, url string, fetched_at timestamp, "
         "status string, attempts int, body string"
     ),
+    "site_pages": (
+        "page_id bigint, site string, kind string, page_no int, url string, fetched_at timestamp, "
+        "status string, attempts int, body string"
+    ),
+    "loan_exports": (
+        "row_id bigint, pass int, site string, url string, value_unit string, maturity_unit string, date_kind string, "
+        "`date` string, value string, rate string, title string, `use` string, maturity string"
+    ),
     "announcement_texts": (
         "doc_id bigint, file_path string, fetched_at timestamp, status string, n_pages int, text string"
     ),

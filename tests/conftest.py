@@ -24,6 +24,8 @@ PROJECT_TABLES = [
     "city_names",
     "people_records",
     "rate_series",
+    "site_pages",
+    "loan_exports",
 ]
 
 

@@ -1,6 +1,6 @@
 """Current-state selection: one row per key from repeated crawls.
 
-All selections here are hash aggregations keyed on the entity, so Spark
+All selections here are aggregations keyed on the entity, so Spark
 combines rows map-side before the shuffle and no single task ever holds a
 whole platform: the shuffle key is the fine-grained entity key.
 """

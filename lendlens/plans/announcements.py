@@ -201,38 +201,43 @@ def max_amount(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-# Cue phrases that introduce a purchase amount in the token before the number.
-PURCHASE_CUE_ENDINGS = ("超过", "不超", "币", "资金", "投资额度")
 UNIT_TOKEN = r"^(亿元|万元|元)"
 
+# Phrases that make an amount a purchase: patterns over the three tokens before the
+# number and the three from its unit on, each parted by '|'. The first that fits names the rule.
+PURCHASE_RULES = [
+    ("limit", r"(超过|不超|币|资金)$|不超\|过$|投资额度(\|[^|]*){0,2}$", ""),
+    ("within", r"过[^|]*$", ""),
+    ("excess of a quota", r"超[^|]*\|[^|]*$", "额"),
+    ("labelled quota", r"额[^|]*\|?[：:]$", ""),
+    ("labelled quota in words", r"额[^|]*[：:][^|]*$", ""),
+    ("quota exceeded", r"额[^|]*超[^|]*$|超[^|]*额[^|]*$", ""),
+]
+
 
 def purchase_candidates(toks: Column) -> Column:
-    """Candidate amounts (yuan, -pos, text): a number beside a cue phrase, then a unit."""
-    quads = F.arrays_zip(
-        toks.alias("a"), shifted(toks, -1).alias("b"), shifted(toks, -2).alias("c"), shifted(toks, 1).alias("before")
-    )
+    """Candidate amounts (yuan, -pos, text, rule): a number and its unit in a phrase of PURCHASE_RULES."""
+
+    def joined(*shifts: int) -> Column:
+        parts = [shifted(toks, k) if k else toks for k in shifts]
+        zipped = F.arrays_zip(*[part.alias(f"t{i}") for i, part in enumerate(parts)])
+        return F.transform(zipped, lambda x: F.concat_ws("|", *[x[f"t{i}"] for i in range(len(parts))]))
+
+    places = F.arrays_zip(toks.alias("number"), shifted(toks, -1).alias("unit"), joined(3, 2, 1).alias("before"), joined(-1, -2, -3).alias("after"))
 
     def at(x, j):
-        a, b, c = x["a"], x["b"], x["c"]
-        before = F.coalesce(x["before"], F.lit(""))
-        cue = (
-            a.endswith(PURCHASE_CUE_ENDINGS[0])
-            | a.endswith(PURCHASE_CUE_ENDINGS[1])
-            | a.endswith(PURCHASE_CUE_ENDINGS[2])
-            | a.endswith(PURCHASE_CUE_ENDINGS[3])
-            | a.endswith(PURCHASE_CUE_ENDINGS[4])
-            | (a.contains("额") & (a.endswith("：") | a.endswith(":")))
-            | before.endswith(PURCHASE_CUE_ENDINGS[4])
+        unit = F.regexp_extract(x["unit"], UNIT_TOKEN, 1)
+        rule = F.coalesce(*[F.when(x["before"].rlike(before) & x["after"].rlike(after), F.lit(name)) for name, before, after in PURCHASE_RULES])
+        found = F.struct(
+            parse_amount(x["number"], unit).alias("yuan"), (-j).alias("neg_pos"), F.concat(x["number"], unit).alias("text"), rule.alias("rule")
         )
-        unit = F.regexp_extract(c, UNIT_TOKEN, 1)
-        ok = cue & b.rlike("^[0-9]") & (unit != "")
-        return F.when(ok, F.struct(parse_amount(b, unit).alias("yuan"), (-j).alias("neg_pos"), F.concat(b, unit).alias("text")))
+        return F.when(x["number"].rlike("^[0-9]") & (unit != "") & rule.isNotNull(), found)
 
-    return F.filter(F.transform(quads, at), lambda x: x.isNotNull() & x["yuan"].isNotNull())
+    return F.filter(F.transform(places, at), lambda x: x.isNotNull() & x["yuan"].isNotNull())
 
 
 def extract_purchase(spark: SparkSession, tables: str) -> DataFrame:
-    """Largest purchase amount stated beside a cue phrase, in exact yuan."""
+    """Largest purchase amount stated beside a cue phrase, in exact yuan, and the rule that found it."""
     docs = tokenized(spark, tables)
     usable = _usable(F.col("doc_status"))
     cands = purchase_candidates(F.col("tokens"))
@@ -242,6 +247,7 @@ def extract_purchase(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id",
         F.col("_best.yuan").cast("decimal(30,2)").alias("amount_yuan"),
         F.col("_best.text").alias("amount_text"),
+        F.col("_best.rule").alias("rule"),
         _mined_status(F.col("doc_status"), F.col("_best")).alias("status"),
     )
 
@@ -254,12 +260,8 @@ def city_dictionary(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def lookup_city(found: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Replace ``city`` by its full name when the dictionary knows it.
-
-    The dictionary is a dimension of city names (bounded by geography, not by
-    the document volume), so it is broadcast.
-    """
-    joined = found.join(F.broadcast(dictionary), "city", "left")
+    """Replace ``city`` by its full name when the dictionary knows it."""
+    joined = found.join(dictionary, "city", "left")
     return joined.withColumn("city_full", F.coalesce(F.col("dict_full"), F.col("city"))).drop("dict_full")
 
 

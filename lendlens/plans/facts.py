@@ -2,7 +2,7 @@
 
 The texts are tokenised once and every rule (status, city, purchase amount,
 yields, product types) is evaluated in one projection.  The result is joined
-to the disclosure index on the file path; the city dictionary is broadcast.
+to the disclosure index on the file path.
 """
 
 from __future__ import annotations
@@ -54,3 +54,20 @@ def announcement_facts(spark: SparkSession, tables: str) -> DataFrame:
         "percents",
         "categories",
     )
+
+
+def purchases_by_city(spark: SparkSession, tables: str) -> DataFrame:
+    """Per city: announcements, those that state a purchase, and the money they put into products.
+
+    Of a file that was fetched several times only the latest text counts.
+    Announcements that name no city count under 'NA'.
+    """
+    texts = read_table(spark, tables, "announcement_texts", ["doc_id", "file_path", "fetched_at"])
+    latest = latest_by_struct(texts, ["file_path"], ["fetched_at", "doc_id"]).select("doc_id")
+    docs = mined_documents(spark, tables).select("doc_id", F.coalesce("city_full", F.lit("NA")).alias("city"), "purchase_yuan").join(latest, "doc_id")
+    return docs.groupBy("city").agg(
+        F.count(F.lit(1)).alias("announcements"),
+        F.count("purchase_yuan").alias("with_amount"),
+        F.coalesce(F.sum("purchase_yuan"), F.lit(0)).cast("decimal(38,2)").alias("total_yuan"),
+        F.max("purchase_yuan").alias("largest_yuan"),
+    )

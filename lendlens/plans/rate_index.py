@@ -113,20 +113,20 @@ def weighted_rate(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def interbank_long(interbank: DataFrame) -> DataFrame:
-    """Interbank quotes as (quote_date, tenor, ref_rate).
-
-    The table has one row per quote day, so its size is bounded by the
-    calendar, not by the loan data; joins may broadcast it.
-    """
+    """Interbank quotes as (quote_date, tenor, ref_rate)."""
     return interbank.unpivot(["quote_date"], ["m1", "m3", "m6", "y1"], "tenor", "ref_rate")
 
 
 def index_vs_interbank(spark: SparkSession, tables: str) -> DataFrame:
     """Daily index beside its interbank tenor on common days; MA7 after the join."""
     daily = daily_bucket_rates(priced_loans(read_table(spark, tables, "loan_book")))
-    quotes = interbank_long(read_table(spark, tables, "interbank_rates")).withColumnRenamed("tenor", "_q_tenor")
+    return beside_interbank(daily, read_table(spark, tables, "interbank_rates"))
+
+
+def beside_interbank(daily: DataFrame, interbank: DataFrame) -> DataFrame:
+    quotes = interbank_long(interbank).withColumnRenamed("tenor", "_q_tenor")
     joined = daily.withColumn("tenor", bucket_tenor(F.col("bucket"))).join(
-        F.broadcast(quotes),
+        quotes,
         (F.col("issue_date") == F.col("quote_date")) & (F.col("tenor") == F.col("_q_tenor")),
         "inner",
     )
@@ -143,7 +143,10 @@ def index_vs_interbank(spark: SparkSession, tables: str) -> DataFrame:
 
 def index_lag_correlation(spark: SparkSession, tables: str, max_lag: int = 9) -> DataFrame:
     """Pearson correlation of ref_rate(t) with ma7(t-k), k = 0..max_lag, per bucket."""
-    joined = index_vs_interbank(spark, tables)
+    return lag_correlation(index_vs_interbank(spark, tables), max_lag)
+
+
+def lag_correlation(joined: DataFrame, max_lag: int = 9) -> DataFrame:
     w = series_window(["bucket"], "quote_date")
     lagged = joined.select(
         "bucket",

@@ -83,3 +83,25 @@ def test_purchase_takes_largest_cued_amount(spark):
     text = "投资额度： 5300 万元 ，公司拟使用不超过 10,600 万元 的闲置资金 共计 99999 万元"
     best = _mine(spark, text, lambda k: F.array_max(an.purchase_candidates(k)))
     assert best.yuan == Decimal("106000000.00")
+
+
+@pytest.mark.parametrize(
+    "text,amount,rule",
+    [
+        ("公司拟使用不超过 500 万元 购买", 5_000_000, "limit"),
+        ("投资额度 合计 约 2 亿元 以内", 200_000_000, "limit"),
+        ("总计不超过折合约 30 万元 产品", 300_000, "within"),
+        ("超出 部分为 70 万元 的额度", 700_000, "excess of a quota"),
+        ("投资总额： 1,200.50 元 整", Decimal("1200.50"), "labelled quota"),
+        ("投资金额: 8 元 整", 8, "labelled quota"),
+        ("认购金额：共计 9 万元 整", 90_000, "labelled quota in words"),
+        ("额度超出原定 4 万元 整", 40_000, "quota exceeded"),
+    ],
+)
+def test_each_purchase_rule(spark, text, amount, rule):
+    (found,) = _mine(spark, text, an.purchase_candidates)
+    assert (found.yuan, found.rule) == (amount, rule)
+
+
+def test_amounts_without_a_cue_are_no_purchases(spark):
+    assert _mine(spark, "注册资本 500 万元 共 3 人 ， 额外 7 次", an.purchase_candidates) == []

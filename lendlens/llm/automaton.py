@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens.llm.hashing import word_bounds, word_hashes
-from lendlens.llm.storage import in_slices
+from lendlens.llm.storage import in_slices, unused
 from lendlens.llm.passages import repeated_windows, window_runs
 from lendlens.llm.suffix_array import span_array
 
@@ -109,9 +109,10 @@ def remove_repeated_words(documents: DataFrame, key: str = "doc_id", text: str =
     by ASCII white space, and compared as they are. White space before a removed
     run stays, that after it goes. Null texts become empty.
     """
-    rows = documents.drop("n_words", "n_removed").withColumn("_row", F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text")))
+    row, found, result = (unused(documents, name) for name in ("_row", "_spans", "_cut"))
+    rows = documents.drop("n_words", "n_removed").withColumn(row, F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text")))
     rows = rows.withColumn(text, F.coalesce(text, F.lit("")))
-    spans = repeated_windows(rows, "_row", text, length, min(ANCHOR_WORDS, length), word_hashes, word_slices, search_automaton(length))
+    spans = repeated_windows(rows, row, text, length, min(ANCHOR_WORDS, length), word_hashes, word_slices, search_automaton(length))
 
     @F.arrow_udf("struct<text:string,n_words:bigint,n_removed:bigint>")
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -127,9 +128,9 @@ def remove_repeated_words(documents: DataFrame, key: str = "doc_id", text: str =
                 removed.append(int((runs[:, 1] - runs[:, 0]).sum()))
             yield pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(words), pa.array(removed)], ["text", "n_words", "n_removed"])
 
-    joined = rows.join(spans, "_row", "left").withColumn("_cut", cut(text, "spans"))
-    kept = [F.col("_cut.text").alias(text) if c == text else F.col(f"`{c}`") for c in documents.drop("n_words", "n_removed").columns]
-    return joined.select(*kept, "_cut.n_words", "_cut.n_removed")
+    joined = rows.join(spans.withColumnRenamed("spans", found), row, "left").withColumn(result, cut(text, found))
+    kept = [F.col(f"{result}.text").alias(text) if c == text else F.col(f"`{c}`") for c in documents.drop("n_words", "n_removed").columns]
+    return joined.select(*kept, f"{result}.n_words", f"{result}.n_removed")
 
 
 def document_runs(spark: SparkSession, tables: str) -> DataFrame:

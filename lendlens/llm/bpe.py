@@ -99,49 +99,33 @@ def _encoder(name: str) -> WordEncoder:
     return WordEncoder(SparkFiles.get(name))
 
 
-def _shipped(spark: SparkSession, path: str) -> str:
-    """Sends the vocabulary file to every executor; returns the name it has there."""
-    spark.sparkContext.addFile(path)
-    return os.path.basename(path)
-
-
-def encode(spark: SparkSession, text: str, vocabulary: str) -> Column:
-    """Token ids (array<int>) of a text column; null and empty texts give an empty array.
+def encoded(spark: SparkSession, text: str, vocabulary: str) -> Column:
+    """struct(token_ids, decoded) of a text column; null counts as the empty text, which has no ids.
 
     Special tokens written out in a text become their own ids; none are added.
+    The ids decode to vocabulary entries, word ends included, joined by blanks.
     """
-    name = _shipped(spark, vocabulary)
+    # Sends the vocabulary file to every executor, where its name leads to it.
+    spark.sparkContext.addFile(vocabulary)
+    name = os.path.basename(vocabulary)
 
-    @F.arrow_udf("array<int>")
-    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("struct<token_ids: array<int>, decoded: string>")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(name)
         for texts in in_slices(batches):
             found = [encoder.encode(t.as_py() or "") for t in texts]
             ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *found])))
-
-    return ids(F.col(text))
-
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *found])))
+            yield pa.StructArray.from_arrays([ids, pa.array([encoder.decode(row.tolist()) for row in found], pa.string())], ["token_ids", "decoded"])
 
-def decode(spark: SparkSession, ids: str, vocabulary: str) -> Column:
-    """The text of a column of token ids: vocabulary entries, word ends included, joined by blanks."""
-    name = _shipped(spark, vocabulary)
-
-    @F.arrow_udf("string")
-    def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(name)
-        for rows in in_slices(batches):
-            yield pa.array([encoder.decode(r.as_py() or []) for r in rows], pa.string())
-
-    return texts(F.col(ids))
+    return run(F.col(text))
 
 
 def tokenize_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
-    """Documents with `token_ids` and `decoded`, from encoding each whole text and decoding the ids."""
-    spark = documents.sparkSession
-    return documents.withColumn("token_ids", encode(spark, "text", vocabulary)).withColumn(
-        "decoded", decode(spark, "token_ids", vocabulary)
-    )
+    """Documents with `token_ids` and `decoded` (see `encoded`) for each whole text; columns of these names are replaced."""
+    both = encoded(documents.sparkSession, "text", vocabulary)
+    kept = [F.col(f"`{c}`") for c in documents.columns if c not in ("token_ids", "decoded")]
+    return documents.select(*kept, both.alias("_encoded")).select(*kept, "_encoded.*")
 
 
 def document_tokens(spark: SparkSession, tables: str, vocabulary: str | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lendlens.llm.components import connected_components
 from lendlens.llm.hashing import mixed, run_hashes, word_hashes
-from lendlens.llm.storage import in_slices, saved
+from lendlens.llm.storage import in_slices, saved, unused
 
 #: Sets held in one prefix tree; larger groups are searched in parts of this size, each against each.
 SETS_PER_TREE = 1_000
@@ -287,12 +287,12 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
             groups = connected_components(groups.select(F.col("component").alias("a"), F.col("node").alias("b")).union(more))
 
     named = sketches.where("same is not null and node is not null").groupBy("same").agg(F.min("node").alias("node")).join(groups, "node", "left")
+    node, version, own = (unused(rows, name) for name in ("_node", "_version", "_text"))
     found = sketches.join(named.select("same", F.coalesce("component", "node").alias("component")), "same", "left").select(
-        F.col("node").alias("_node"), F.col("version").alias("_version"), "n_shingles", F.coalesce("component", "node").alias("component_id")
+        F.col("node").alias(node), F.col("version").alias(version), "n_shingles", F.coalesce("component", "node").alias("component_id")
     )
-    marked = rows.withColumn("_text", F.xxhash64(text))
-    same_row = F.col("_node").eqNullSafe(F.col(key)) & (F.col("_version") == F.col("_text"))
-    return marked.join(found.dropDuplicates(["_node", "_version"]), same_row).drop("_node", "_version", "_text")
+    same_row = F.col(node).eqNullSafe(F.col(key)) & (F.col(version) == F.col(own))
+    return rows.withColumn(own, F.xxhash64(text)).join(found.dropDuplicates([node, version]), same_row).drop(node, version, own)
 
 
 def document_components(spark: SparkSession, tables: str) -> DataFrame:

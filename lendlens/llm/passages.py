@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lendlens.llm.anchors import find_anchors
 from lendlens.llm.hashing import mixed
-from lendlens.llm.storage import saved
+from lendlens.llm.storage import saved, unused
 
 #: Anchors of the corpus for each group of contexts searched in one piece; about a tenth of them are fetched.
 ANCHORS_PER_GROUP = 30_000
@@ -46,6 +46,7 @@ def repeated_windows(documents: DataFrame, row: str, text: str, length: int, wid
     identify the text, which may not be null. Rows equal in both count as copies.
     """
     names = ["anchor", "context", "first", "last"]
+    asks = unused(documents, "wanted")
     texts = documents.select(F.col(row).alias("row"), F.col(text).alias("text"))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +69,7 @@ def repeated_windows(documents: DataFrame, row: str, text: str, length: int, wid
     places = anchors.join(shared, "anchor")
     contexts = places.groupBy("anchor", "context").agg(F.count("*").alias("times"), F.bool_or("crowded").alias("crowded"), F.min(F.struct("number", "first", "last")).alias("at"))
     wanted = contexts.groupBy("at.number").agg(
-        F.collect_list(F.struct("anchor", "context", "times", "crowded", "at.first", F.col("at.last").alias("last"))).alias("wanted")
+        F.collect_list(F.struct("anchor", "context", "times", "crowded", "at.first", F.col("at.last").alias("last"))).alias(asks)
     )
 
     def parted(piece: bytes) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
@@ -78,7 +79,7 @@ def repeated_windows(documents: DataFrame, row: str, text: str, length: int, wid
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for body, asked in zip(batch[text], batch["wanted"]):
+            for body, asked in zip(batch[text], batch[asks]):
                 asked = pa.RecordBatch.from_struct_array(asked.values)
                 pieces = slices(body.as_py().encode(), asked["first"].to_numpy(), asked["last"].to_numpy() + length)
                 parts = [parted(p) if c else ([0], [0], [p]) for p, c in zip(pieces, asked["crowded"].to_pylist())]
@@ -97,7 +98,7 @@ def repeated_windows(documents: DataFrame, row: str, text: str, length: int, wid
         return pa.table({"anchor": table["anchor"].take(which), "context": table["context"].take(which), "start": runs[:, 0], "end": runs[:, 1]})
 
     # All columns are read, wanted or not, so that Spark shuffles the documents once for this join and the caller's.
-    pieces = documents.join(wanted.join(rows, "number").select(F.col("row").alias(row), "wanted"), row).mapInArrow(fetch, "anchor bigint, context bigint, times bigint, second bigint, offset bigint, piece binary")
+    pieces = documents.join(wanted.join(rows, "number").select(F.col("row").alias(row), asks), row).mapInArrow(fetch, "anchor bigint, context bigint, times bigint, second bigint, offset bigint, piece binary")
     repeated = (
         pieces.groupBy(F.pmod(F.col("anchor").bitwiseXOR(F.col("second")), F.lit(groups)).alias("group")).applyInArrow(find, "anchor bigint, context bigint, start int, end int")
     )

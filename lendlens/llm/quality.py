@@ -88,6 +88,13 @@ class QualityModel:
     def scores(self, pooled: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.logits(pooled) / self.temperature, -30, 30)))
 
+    @classmethod
+    def undecided(cls) -> QualityModel:
+        """A model that has learnt nothing and scores every text 0.5."""
+        width = 4 * DIMENSIONS + 2
+        layers = [np.zeros((width, HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), np.zeros(1)]
+        return cls(np.zeros((1 << WORD_BITS, DIMENSIONS), np.float32), np.zeros(width), np.ones(width), layers)
+
     @classmethod
     def fit(cls, texts: list[bytes], good: np.ndarray, steps: int = 600, seed: int = 3) -> QualityModel:
         """Fits word vectors and network, then the temperature on a fifth of the texts that the network hasn't seen."""
@@ -95,7 +102,7 @@ class QualityModel:
         slots = [word_slots(t) for t in texts]
         words = word_vectors(slots)
         pooled = np.stack([cls.pool(words, s) for s in slots]).astype(np.float64)
-        aside = rng.permutation(len(texts)) % 5 == 0
+        aside = (rng.permutation(len(texts)) % 5 == 0) & (len(texts) > 4)
         x, y = pooled[~aside], good[~aside].astype(float)
         model = cls(words, x.mean(0), x.std(0) + 1e-3, [rng.normal(0, 0.1, (x.shape[1], HIDDEN)), np.zeros(HIDDEN), rng.normal(0, 0.1, HIDDEN), np.zeros(1)])
         x = (x - model.centre) / model.scale
@@ -121,18 +128,21 @@ class QualityModel:
 def fit_quality(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality") -> QualityModel:
     """A model fitted on a seeded sample of at most SAMPLE_DOCUMENTS labelled documents of up to SAMPLE_BYTES each.
 
-    Rows without a text or a label are left out. At least one labelled document is needed.
+    Rows without a text or a label are left out. Without any labelled document, the model scores every text 0.5.
     """
     known = labels.where(F.col(label).isNotNull()).select(F.col(key).alias("_key"), F.col(label).alias("_label"))
+    short = documents.where(F.octet_length(text) <= SAMPLE_BYTES)
+    # Keys are chosen first, so that only the texts of the sample ever move.
+    chosen = short.select(F.col(key).alias("_key")).join(known, "_key").orderBy(F.xxhash64("_key")).limit(SAMPLE_DOCUMENTS).distinct()
     sample = (
-        documents.where(F.octet_length(text) <= SAMPLE_BYTES).select(F.col(key).alias("_key"), F.col(text).alias("_text"))
-        .join(known, "_key")
+        short.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
+        .join(F.broadcast(chosen), "_key")
         .orderBy(F.xxhash64("_key"), "_text")
         .limit(SAMPLE_DOCUMENTS)
         .toArrow()
     )
     if not len(sample):
-        raise ValueError("no labelled document to fit the quality model on")
+        return QualityModel.undecided()
     return QualityModel.fit([t.encode() for t in sample["_text"].to_pylist()], sample["_label"].to_numpy() > 0)
 
 

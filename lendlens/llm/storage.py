@@ -18,6 +18,14 @@ def saved(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def unused(rows: DataFrame, name: str) -> str:
+    """A column name like `name` that the table doesn't have yet, in any case."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def in_slices(batches: Iterator[pa.Array | tuple[pa.Array, ...]], rows: int = 500) -> Iterator[pa.Array | tuple[pa.Array, ...]]:
     """The same values in smaller arrays, so that what a function makes of long texts fits in memory."""
     for batch in batches:

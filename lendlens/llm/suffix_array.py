@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lendlens.llm.hashing import BYTE_VALUES, powers, prefixes
 from lendlens.llm.passages import merged_spans, repeated_windows, window_runs
-from lendlens.llm.storage import in_slices
+from lendlens.llm.storage import in_slices, unused
 
 #: Bytes of an anchor; a passage must share this many with another to be looked at.
 ANCHOR_BYTES = 100
@@ -110,9 +110,10 @@ def remove_repeated_strings(documents: DataFrame, key: str = "doc_id", text: str
     given, as UTF-8; null counts as empty. `kept` is binary, since a run may end
     inside a character.
     """
-    rows = documents.drop("removed", "kept").withColumn("_row", F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text")))
+    row, found, result = (unused(documents, name) for name in ("_row", "_spans", "_cut"))
+    rows = documents.drop("removed", "kept").withColumn(row, F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text")))
     rows = rows.withColumn(text, F.coalesce(text, F.lit("")))
-    spans = repeated_windows(rows, "_row", text, length, min(ANCHOR_BYTES, length // 2), byte_values, byte_slices, search_suffixes(length))
+    spans = repeated_windows(rows, row, text, length, min(ANCHOR_BYTES, length // 2), byte_values, byte_slices, search_suffixes(length))
 
     @F.arrow_udf("struct<removed:array<struct<start:int,end:int>>,kept:binary>")
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -127,8 +128,8 @@ def remove_repeated_strings(documents: DataFrame, key: str = "doc_id", text: str
                 rows.append({"removed": [{"start": a, "end": b} for a, b in runs], "kept": kept})
             yield pa.array(rows, kind)
 
-    joined = rows.join(spans, "_row", "left").withColumn("_cut", cut(text, "spans"))
-    return joined.select(*documents.drop("removed", "kept").columns, "_cut.*")
+    joined = rows.join(spans.withColumnRenamed("spans", found), row, "left").withColumn(result, cut(text, found))
+    return joined.select(*documents.drop("removed", "kept").columns, f"{result}.*")
 
 
 def span_array(spans: pa.Scalar) -> np.ndarray:

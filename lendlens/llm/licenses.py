@@ -1,16 +1,17 @@
 """License scans by conditional compression.
 
 A text that repeats a license notice shrinks far more when the notice is given
-to the compressor as a dictionary. Every passage that differs from a notice in few
-words, which are reported, is compressed once without and once with that notice.
-Of overlapping notices that explain as many words, the largest reduction wins.
+to the compressor as a dictionary. Blocks of about the length of a notice are
+compressed once without and once with it, and notices are ranked by what they save.
+Those that save more than chance phrases do are confirmed by their exact wording,
+whose differences are reported. Of confirmed notices that overlap, the one that
+explains most words wins, and of equal ones that with the largest reduction.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -53,6 +54,9 @@ NOTICES = {
 CANDIDATE = r"(?i)licen[sc]e|copyright|redistribut|\bhereby\b|creative\W+commons|\bCC0?\W+(BY|1\.0)|\bwaived\b"
 #: Comment marks at either end of a line.
 MARKS = re.compile(r"(?m)^[ \t>]*(?:<!--|/\*+|\*+/?|//+|#+|;+|--+|%+)|(?:-->|\*+/|\*+|#+|//+)[ \t\r]*$")
+#: Share of what a notice saves on its own text that it must save on a block to be a candidate. Notices with a seventh of their
+#: words replaced have been seen to save as little as a tenth.
+LEAST_SAVING = 0.05
 WORDS = re.compile(r"\w+(?:[.-]\w+)*|[^\w\s]")
 FOUND = "array<struct<line:int,license:string,saving:double,differing:int,missing:array<string>,added:array<string>,start:int,end:int,text:string>>"
 
@@ -64,11 +68,11 @@ class LicenseMatcher:
         self.plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
         self.max_differing = max_differing
         self.templates = [
-            (name, words, (Pattern(words), Pattern(words[::-1])), self._with(notice.lower()))
-            for name, notices_ in notices.items() for notice in notices_ if (words := WORDS.findall(notice.lower()))
+            (name, words, (Pattern(words), Pattern(words[::-1])), given, self._saved(notice.lower().encode(), given)[0])
+            for name, notices_ in notices.items() for notice in notices_ if (words := WORDS.findall(notice.lower())) and (given := self._with(notice.lower()))
         ]
         #: Words that the longest notice spans at most.
-        self.reach = int(max(len(words) for _, words, _, _ in self.templates) * (1 + max_differing)) + 1
+        self.reach = int(max(len(words) for _, words, *_ in self.templates) * (1 + max_differing)) + 1
 
     @staticmethod
     def _with(notice: str) -> zstandard.ZstdCompressor:
@@ -76,10 +80,23 @@ class LicenseMatcher:
         raw = zstandard.ZstdCompressionDict(notice.encode().rjust(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         return zstandard.ZstdCompressor(level=3, dict_data=raw, write_content_size=False)
 
-    def _saved(self, passage: bytes, given: zstandard.ZstdCompressor) -> float:
-        """The share of a passage's compressed size that a notice saves."""
+    def _saved(self, passage: bytes, given: zstandard.ZstdCompressor) -> tuple[int, float]:
+        """The bytes that a notice saves on a compressed passage, and their share of its size."""
         alone = len(self.plain.compress(passage))
-        return (alone - len(given.compress(passage))) / alone
+        saved = alone - len(given.compress(passage))
+        return saved, saved / alone
+
+    def _ranked(self, words: list[str]) -> list[tuple[int, int, int, int]]:
+        """Notices that may stand in a run of words, as (bytes saved, template, first, end), the largest saving first."""
+        found = []
+        for number, (_, notice, _, given, full) in enumerate(self.templates):
+            # Every run of up to `step` words lies wholly in one of these blocks.
+            step = int(len(notice) * (1 + self.max_differing)) + 1
+            for first in range(0, max(1, len(words) - step), step):
+                saved, _ = self._saved(" ".join(words[first : first + 2 * step]).encode(), given)
+                if saved >= LEAST_SAVING * full:
+                    found.append((saved, number, first, min(len(words), first + 2 * step)))
+        return sorted(found, reverse=True)
 
     def _blocks(self, text: str, starts: list[int]) -> Iterator[tuple[int, int]]:
         """Runs of words (first, end) around those that notices don't do without; each notice lies wholly in one of them."""
@@ -119,27 +136,27 @@ class LicenseMatcher:
         def passage(first: int, end: int) -> bytes:
             return " ".join(plain[spans[first][0] : spans[end - 1][1]].lower().split()).encode()
 
-        hits = []
-        for first, end in self._blocks(plain, [a for a, _ in spans]):
-            block = Counter(words[first:end])
-            for name, notice, patterns, given in self.templates:
+        hits = {}
+        for start, stop in self._blocks(plain, [a for a, _ in spans]):
+            for _, number, first, end in self._ranked(words[start:stop]):
+                name, notice, patterns, given, _ = self.templates[number]
                 allowed = int(self.max_differing * len(notice))
-                if (Counter(notice) - block).total() > allowed:
-                    continue
                 # A replaced word is one edit, a word missing here and one added there are two.
-                for a, b in self._occurrences(*patterns, 2 * allowed, words[first:end]):
-                    a, b = a + first, b + first
+                for a, b in self._occurrences(*patterns, 2 * allowed, words[start + first : start + end]):
+                    a, b = a + start + first, b + start + first
+                    if (number, a, b) in hits:
+                        continue
                     steps = SequenceMatcher(None, notice, words[a:b], autojunk=False).get_opcodes()
                     missing = [w for kind, i, j, _, _ in steps if kind in ("delete", "replace") for w in notice[i:j]]
                     added = [w for kind, _, _, i, j in steps if kind in ("insert", "replace") for w in words[a + i : a + j]]
                     differing = max(len(missing), len(added))
                     if differing <= allowed:
-                        saving = self._saved(passage(a, b), given)
+                        _, saving = self._saved(passage(a, b), given)
                         hit = {"license": name, "saving": saving, "differing": differing, "missing": missing, "added": added}
-                        hits.append((2 * differing - len(notice), -saving, a, b, hit))
+                        hits[number, a, b] = 2 * differing - len(notice), -saving, a, b, hit
         taken: set[int] = set()
         chosen = []
-        for _, _, a, b, hit in sorted(hits, key=lambda h: h[:4]):
+        for _, _, a, b, hit in sorted(hits.values(), key=lambda h: h[:4]):
             if taken.isdisjoint(range(a, b)):
                 taken.update(range(a, b))
                 start, end = spans[a][0], spans[b - 1][1]

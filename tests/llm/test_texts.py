@@ -200,6 +200,24 @@ def test_notices_wrapped_over_lines_are_found(spark):
     assert {(r.doc_id, r.line, r.license, r.differing) for r in rows} == {(0, 1, "MIT", 0), (1, 1, "BSD-3-Clause", 0), (2, 0, "GPL-3.0", 0)}
 
 
+def test_compression_passes_over_no_notice(monkeypatch):
+    # Made-up notices with up to a seventh of their words replaced, amid words that notices often hold.
+    rng = random.Random(1)
+    every = [notice for notices in licenses.NOTICES.values() for notice in notices]
+    texts = []
+    for _ in range(600):
+        words = rng.choice(every).split()
+        for _ in range(rng.randrange(len(words) // 7 + 1)):
+            words[rng.randrange(len(words))] = rng.choice(["x", "other", "license", "the"])
+        around = rng.choices(["license", "the", "of", "software", "work", "copy", "free"], k=rng.randrange(30))
+        texts.append(" ".join([*around, *words, "and more terms apply"]))
+    matcher = licenses.LicenseMatcher(licenses.NOTICES, 0.15)
+    found = [matcher.notices(text) for text in texts]
+    monkeypatch.setattr(licenses, "LEAST_SAVING", -100)
+    assert found == [matcher.notices(text) for text in texts]
+    assert sum(map(bool, found)) > 400
+
+
 def test_repeated_rows_stay_once(spark):
     texts = [" ".join(f"{name}{i}" for i in range(50)) for name in "abcd"]
     rows = [(1, texts[0])] * 3 + [(None, texts[1])] * 2 + [(4, texts[2]), (None, texts[2]), (3, texts[2] + " end"), (5, texts[3])]

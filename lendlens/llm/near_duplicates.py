@@ -234,11 +234,11 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     texts = rows.select(F.col(key).cast("long").alias("node"), F.coalesce(F.col(text), F.lit("")).alias("text"), F.xxhash64(text).alias("version"))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingles(t.as_py().encode(), width) for t in batch["text"]]
+        for nodes, versions, texts in in_slices((batch["node"], batch["version"], batch["text"]) for batch in batches):
+            sets = [shingles(t.as_py().encode(), width) for t in texts]
             same = [[int(s.sum().view(np.int64)), int(mixed(s).sum().view(np.int64))] if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch["node"], batch["version"], pa.array([len(s) for s in sets], pa.int64()), pa.array(same, pa.list_(pa.int64()))],
+                [nodes, versions, pa.array([len(s) for s in sets], pa.int64()), pa.array(same, pa.list_(pa.int64()))],
                 ["node", "version", "n_shingles", "same"],
             )
 

@@ -11,11 +11,18 @@ from lendlens.session import checkpoint_dir
 
 
 def saved(rows: DataFrame) -> DataFrame:
-    """The same rows, computed now and read from the checkpoint folder from here on."""
+    """The same rows, computed now and read from the checkpoint folder from here on.
+
+    Nothing reads the shuffle files of earlier results any more. Spark deletes
+    them once the driver has collected its references to them, which a driver
+    with memory to spare may put off until the executors' disks are full.
+    """
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         checkpoint_dir(spark)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    spark.sparkContext._jvm.System.gc()
+    return kept
 
 
 def unused(rows: DataFrame, name: str) -> str:

@@ -10,19 +10,25 @@ from pyspark.sql import DataFrame
 from lendlens.session import checkpoint_dir
 
 
+DELETE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def saved(rows: DataFrame) -> DataFrame:
     """The same rows, computed now and read from the checkpoint folder from here on.
 
-    Nothing reads the shuffle files of earlier results any more. Spark deletes
-    them once the driver has collected its references to them, which a driver
-    with memory to spare may put off until the executors' disks are full.
+    The shuffle files behind them are deleted at once: nothing reads them again,
+    and Spark by itself may keep them until the executors' disks are full.
     """
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         checkpoint_dir(spark)
-    kept = rows.checkpoint()
-    spark.sparkContext._jvm.System.gc()
-    return kept
+    before = spark.conf.get(DELETE_SHUFFLES, None)
+    spark.conf.set(DELETE_SHUFFLES, "true")
+    try:
+        # The setting counts for plans made from here on.
+        return rows.select("*").checkpoint()
+    finally:
+        spark.conf.unset(DELETE_SHUFFLES) if before is None else spark.conf.set(DELETE_SHUFFLES, before)
 
 
 def unused(rows: DataFrame, name: str) -> str:

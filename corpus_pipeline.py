@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens.llm import automaton, bpe, decontamination, near_duplicates, quality
+from lendlens.llm.storage import unused
 from lendlens.session import checkpoint_dir
 
 
@@ -29,10 +30,13 @@ def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, tables: st
     A second row would make the next stage cut both, as passages that occur twice.
     Rows without an id take part under a number above all ids, made from their text.
     """
+    key, version = unused(documents, "_key"), unused(documents, "_version")
     number = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
-    found = near_duplicates.near_duplicates(documents.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), number)), "_key")
-    least = found.where(F.col("component_id") == F.col("_key"))
-    return least.groupBy("component_id").agg(F.min_by(F.struct(*documents.columns), F.xxhash64("text")).alias("_row")).select("_row.*")
+    keyed = documents.withColumn(key, F.coalesce(F.col("doc_id").cast("long"), number)).withColumn(version, F.xxhash64("text"))
+    found = near_duplicates.near_duplicates(keyed.select(key, version, "text"), key)
+    # The rows to keep are chosen without their texts, which then move once.
+    least = found.where(F.col("component_id") == F.col(key)).groupBy(key).agg(F.min(version).alias(version))
+    return keyed.dropDuplicates([key, version]).join(least, [key, version], "left_semi").select(documents.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:

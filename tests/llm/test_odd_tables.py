@@ -7,7 +7,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lendlens.llm import automaton, near_duplicates, quality, suffix_array, wrappers
 
 CLASHING = ["spans", "wanted", "_row", "_spans", "_cut", "_text", "_node", "_version", "row", "node", "text_", "Wanted_"]
@@ -30,6 +32,16 @@ def test_columns_of_the_table_survive(clashing, job):
     assert sorted(found.selectExpr(*names.split(", ")).collect()) == sorted(want)
 
 
+def test_one_row_of_each_group_stays_with_all_its_columns(spark):
+    long = "one two three four five six seven eight nine ten"
+    rows = [(1, long, "a"), (1, long, "a"), (2, long.upper(), "b"), (None, long, "c"), (None, "alone", "d"), (None, "alone", "d"), (3, None, "e"), (4, "", "f")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, _key string").withColumn("component_id", F.lit("own"))
+    kept = corpus_pipeline.keep_one_of_each_group(spark, documents, "")
+    assert kept.columns == documents.columns
+    want = [(1, long, "a", "own"), (None, "alone", "d", "own"), (3, None, "e", "own"), (4, "", "f", "own")]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(want, key=str)
+
+
 def test_columns_of_pages_survive(spark):
     pages = spark.createDataFrame([(1, "http://a.test/1", "<p>x", "h", "p", "s")], "page_id long, url string, html string, _host string, _page string, _slot string")
     assert tuple(wrappers.extract_main_text(pages).first()) == (1, "http://a.test/1", "<p>x", "h", "p", "s", "x")

@@ -57,6 +57,11 @@ MARKS = re.compile(r"(?m)^[ \t>]*(?:<!--|/\*+|\*+/?|//+|#+|;+|--+|%+)|(?:-->|\*+
 #: Share of what a notice saves on its own text that it must save on a block to be a candidate. Notices with a seventh of their
 #: words replaced have been seen to save as little as a tenth.
 LEAST_SAVING = 0.05
+#: Zstandard without entropy coding of single letters, which a few letters more or less turn on or off: a notice that
+#: stands in a block word for word could seem to save nothing.
+MATCHES_ONLY = zstandard.ZstdCompressionParameters.from_level(
+    3, strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=4, write_content_size=False
+)
 WORDS = re.compile(r"\w+(?:[.-]\w+)*|[^\w\s]")
 FOUND = "array<struct<line:int,license:string,saving:double,differing:int,missing:array<string>,added:array<string>,start:int,end:int,text:string>>"
 
@@ -65,7 +70,7 @@ class LicenseMatcher:
     """Finds the notices that a text repeats."""
 
     def __init__(self, notices: dict[str, list[str]], max_differing: float) -> None:
-        self.plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
+        self.plain = zstandard.ZstdCompressor(compression_params=MATCHES_ONLY)
         self.max_differing = max_differing
         self.templates = [
             (name, words, (Pattern(words), Pattern(words[::-1])), given, self._saved(notice.lower().encode(), given)[0])
@@ -78,7 +83,7 @@ class LicenseMatcher:
     def _with(notice: str) -> zstandard.ZstdCompressor:
         # Short raw dictionaries are padded in front, since zstandard ignores those of fewer than eight bytes.
         raw = zstandard.ZstdCompressionDict(notice.encode().rjust(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        return zstandard.ZstdCompressor(level=3, dict_data=raw, write_content_size=False)
+        return zstandard.ZstdCompressor(dict_data=raw, compression_params=MATCHES_ONLY)
 
     def _saved(self, passage: bytes, given: zstandard.ZstdCompressor) -> tuple[int, float]:
         """The bytes that a notice saves on a compressed passage, and their share of its size."""

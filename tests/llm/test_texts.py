@@ -218,6 +218,15 @@ def test_compression_passes_over_no_notice(monkeypatch):
     assert sum(map(bool, found)) > 400
 
 
+def test_a_short_notice_before_random_words_is_found():
+    rng = random.Random(7)
+    matcher = licenses.LicenseMatcher(licenses.NOTICES, 0.15)
+    for _ in range(500):
+        around = " ".join("".join(rng.choices("aeinorsthd", k=rng.randrange(2, 9))) for _ in range(rng.randrange(40)))
+        (found,) = matcher.notices(f"Released under the MIT License.\n{around}")
+        assert (found["license"], found["differing"]) == ("MIT", 0)
+
+
 def test_repeated_rows_stay_once(spark):
     texts = [" ".join(f"{name}{i}" for i in range(50)) for name in "abcd"]
     rows = [(1, texts[0])] * 3 + [(None, texts[1])] * 2 + [(4, texts[2]), (None, texts[2]), (3, texts[2] + " end"), (5, texts[3])]

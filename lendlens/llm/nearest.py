@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from heapq import heappop, heappush, heapreplace
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +19,10 @@ from lendlens.llm.storage import saved
 
 VECTORS_PER_SHARD = 4_000
 QUERIES_PER_BLOCK = 1_000
+#: Nodes whose links each walk follows at once.
+NODES_PER_STEP = 8
+#: Vectors compared at once with those before them while a graph is built.
+NODES_PER_BLOCK = 500
 
 
 class SmallWorldGraph:
@@ -31,42 +34,35 @@ class SmallWorldGraph:
 
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int = 12, breadth: int = 64, seed: int = 5) -> SmallWorldGraph:
-        """Inserts the vectors one by one, linking each to spread-out near ones in every layer it belongs to."""
+        """Links each vector to spread-out near ones among those before it, and back, in every layer it belongs to."""
         graph = cls(vectors, degree=degree)
         tops = (-np.log(1 - np.random.default_rng(seed).random(len(vectors))) / math.log(degree)).astype(int)
         graph.layers = np.full((tops.max() + 1, len(vectors), 2 * degree), -1, np.int32)
-        for node in range(1, len(vectors)):
-            query, top = vectors[node], tops[node]
-            near = [(0.0, graph.entry)]
-            for layer in range(tops[graph.entry], -1, -1):
-                near = graph._walk(query, [n for _, n in near], breadth if layer <= top else 1, layer)
-                if layer <= top:
-                    chosen = graph._spread([n for _, n in near], [d for d, _ in near], degree)
-                    graph.layers[layer, node, : len(chosen)] = chosen
-                    for other in chosen:
-                        graph._connect(layer, other, node)
-            if top > tops[graph.entry]:
-                graph.entry = node
+        graph.entry = int(tops.argmax())
+        for layer, links in enumerate(graph.layers):
+            members = np.flatnonzero(tops >= layer)
+            linked: list[list[int]] = [[] for _ in vectors]
+            for start in range(0, len(members), NODES_PER_BLOCK):
+                block, before = members[start : start + NODES_PER_BLOCK], members[: start + NODES_PER_BLOCK]
+                far = _squared_distances(vectors[block], vectors[before])
+                far[before >= block[:, None]] = np.inf
+                near = np.argpartition(far, min(breadth, len(before)) - 1, axis=1)[:, :breadth]
+                for node, found in zip(block.tolist(), before[near]):
+                    for other in graph._spread(node, found[found < node], degree):
+                        linked[node].append(other)
+                        linked[other].append(node)
+            for node in members.tolist():
+                chosen = linked[node] if len(linked[node]) <= 2 * degree else graph._spread(node, np.array(linked[node]), 2 * degree)
+                links[node, : len(chosen)] = chosen
         return graph
 
-    def _connect(self, layer: int, node: int, other: int) -> None:
-        links = self.layers[layer, node]
-        used = int((links >= 0).sum())
-        if used < len(links):
-            links[used] = other
-            return
-        known = np.append(links, other)
-        far = ((self.vectors[known] - self.vectors[node]) ** 2).sum(1)
+    def _spread(self, node: int, near: np.ndarray, most: int) -> list[int]:
+        """Near ones, nearest first, leaving out those closer to one already chosen than to the node itself."""
+        steps = self.vectors[near] - self.vectors[node]
+        far = np.einsum("ij,ij->i", steps, steps)
         order = np.argsort(far, kind="stable")
-        chosen = self._spread(known[order].tolist(), far[order].tolist(), len(links))
-        links[:] = -1
-        links[: len(chosen)] = chosen
-
-    def _spread(self, near: list[int], far: list[float], most: int) -> list[int]:
-        """Near ones, leaving out those closer to one already chosen than to the node itself."""
-        points = self.vectors[near]
-        squares = (points**2).sum(1)
-        between = squares[:, None] + squares[None, :] - 2 * points @ points.T
+        near, far, steps = near[order], far[order], steps[order]
+        closer = _squared_distances(steps, steps) < far
         chosen: list[int] = []
         hidden = np.zeros(len(near), bool)
         for i in range(len(near)):
@@ -74,45 +70,57 @@ class SmallWorldGraph:
                 chosen.append(i)
                 if len(chosen) == most:
                     break
-                hidden |= between[i] < far
-        return [near[i] for i in chosen]
+                hidden |= closer[i]
+        return near[chosen].tolist()
 
-    def _walk(self, query: np.ndarray, entries: list[int], breadth: int, layer: int) -> list[tuple[float, int]]:
-        """The nearest vectors met on a best-first walk that keeps `breadth` of them, nearest first."""
+    def _walk(self, queries: np.ndarray, entries: np.ndarray, breadth: int, layer: int) -> np.ndarray:
+        """For each query, the nearest vectors met on a best-first walk that keeps `breadth` of them, nearest first; -1 fills up."""
         links, vectors = self.layers[layer], self.vectors
-        met = np.zeros(len(vectors), bool)
-        met[entries] = True
-        ahead: list[tuple[float, int]] = []
-        kept: list[tuple[float, int]] = []
-        new, far = entries, ((vectors[entries] - query) ** 2).sum(1).tolist()
-        while True:
-            for d, n in zip(far, new):
-                if len(kept) < breadth:
-                    heappush(kept, (-d, n))
-                elif d < -kept[0][0]:
-                    heapreplace(kept, (-d, n))
-                else:
-                    continue
-                heappush(ahead, (d, n))
-            far = []
-            while ahead and not far:
-                d, n = heappop(ahead)
-                if d > -kept[0][0] and len(kept) == breadth:
-                    ahead = []
-                    break
-                near = links[n]
-                near = near[(near >= 0) & ~met[near]]
-                met[near] = True
-                steps = vectors[near] - query
-                new, far = near.tolist(), np.einsum("ij,ij->i", steps, steps).tolist()
-            if not far:
-                return sorted((-d, n) for d, n in kept)
-
-    def nearest(self, query: np.ndarray, count: int, breadth: int) -> list[int]:
-        near = [(0.0, self.entry)]
+        rows = np.arange(len(queries))[:, None]
+        # The last column stands for missing links.
+        met = np.zeros((len(queries), len(vectors) + 1), bool)
+        met[rows, entries] = met[:, -1] = True
+        steps = vectors[entries] - queries[:, None]
+        kept, far = entries, np.where(entries < 0, np.inf, np.einsum("ijk,ijk->ij", steps, steps))
+        ahead = entries >= 0
+        while (walking := np.flatnonzero(ahead.any(axis=1))).size:
+            nodes, reach, left, place = kept[walking], far[walking], ahead[walking], np.arange(len(walking))[:, None]
+            at = np.where(left, reach, np.inf)
+            at = np.argpartition(at, NODES_PER_STEP - 1, axis=1)[:, :NODES_PER_STEP] if at.shape[1] > NODES_PER_STEP else np.arange(at.shape[1])[None]
+            near = np.where(left[place, at][:, :, None], links[nodes[place, at]], -1).reshape(len(walking), -1)
+            left[place, at] = False
+            row, column = np.nonzero(~met[walking[:, None], near])
+            # Two of the nodes may lead to the same one.
+            first = np.unique(row * len(vectors) + near[row, column], return_index=True)[1]
+            row, column = row[first], column[first]
+            found = near[row, column]
+            met[walking[row], found] = True
+            steps = vectors.take(found, axis=0)
+            steps -= queries.take(walking[row], axis=0)
+            further = np.full(near.shape, np.inf)
+            further[row, column] = np.einsum("ij,ij->i", steps, steps)
+            reach = np.concatenate([reach, further], axis=1)
+            nodes = np.concatenate([nodes, np.where(further < np.inf, near, -1)], axis=1)
+            left = np.concatenate([left, further < np.inf], axis=1)
+            if nodes.shape[1] > breadth:
+                best = np.argpartition(reach, breadth - 1, axis=1)[:, :breadth]
+                nodes, reach, left = (np.take_along_axis(x, best, axis=1) for x in (nodes, reach, left))
+            if nodes.shape[1] > kept.shape[1]:
+                more = ((0, 0), (0, nodes.shape[1] - kept.shape[1]))
+                kept, far, ahead = np.pad(kept, more, constant_values=-1), np.pad(far, more, constant_values=np.inf), np.pad(ahead, more)
+            kept[walking], far[walking], ahead[walking] = nodes, reach, left
+        return np.take_along_axis(kept, np.argsort(far, axis=1, kind="stable"), axis=1)
+
+    def nearest(self, queries: np.ndarray, count: int, breadth: int) -> np.ndarray:
+        """Positions of the nearest vectors found for each query, nearest first; -1 fills up short rows."""
+        near = np.full((len(queries), 1), self.entry)
         for layer in range(len(self.layers) - 1, -1, -1):
-            near = self._walk(query, [n for _, n in near], 1 if layer else max(breadth, count), layer)
-        return [n for _, n in near[:count]]
+            near = self._walk(queries, near, 1 if layer else max(breadth, count), layer)
+        return near[:, :count]
+
+
+def _squared_distances(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    return (ours**2).sum(1)[:, None] + (theirs**2).sum(1) - 2 * ours @ theirs.T
 
 
 def matrix(vectors: pa.Array) -> np.ndarray:
@@ -176,13 +184,17 @@ def nearest_neighbours(
                 links = batch["links"][row].values.to_numpy().reshape(layers, len(vectors), -1)
                 graph = SmallWorldGraph(vectors, links, batch["entry"][row].as_py(), links.shape[2] // 2)
                 ids, asked = batch["ids"][row].values, batch["asked"][row].values
-                found = [(q, graph.nearest(v, count + 1, breadth), v) for q, v in zip(asked.field("id").to_pylist(), matrix(asked.field("vector")))]
-                hits = [(q, i, float(np.sqrt(((vectors[n] - v) ** 2).sum()))) for q, near, v in found for n in near for i in ids[n].as_py() if i != q]
+                places = matrix(asked.field("vector"))
+                found = zip(asked.field("id").to_pylist(), graph.nearest(places, count + 1, breadth), places)
+                hits = [
+                    (q, i, float(np.sqrt(((vectors[n] - v) ** 2).sum()))) for q, near, v in found for n in near[near >= 0].tolist() for i in ids[n].as_py() if i != q
+                ]
                 yield pa.RecordBatch.from_pylist([dict(zip(("query_id", "id", "score"), h)) for h in hits], pa.schema([("query_id", pa.int64()), ("id", pa.int64()), ("score", pa.float64())]))
 
     best = Window.partitionBy("query_id").orderBy("score", "id")
+    # Spark takes the queries for as small as they were before each went to every shard, and would send them all to all tasks.
     return (
-        asked.join(graphs, ["size", "shard"]).mapInArrow(search, "query_id bigint, id bigint, score double")
+        asked.hint("merge").join(graphs, ["size", "shard"]).mapInArrow(search, "query_id bigint, id bigint, score double")
         .withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= count)
         .select("query_id", "rank", F.col("id").alias(key), "score")

@@ -86,3 +86,17 @@ def test_neighbours_by_brute_force(spark):
     assert [v for v, _ in got[100]] == list(range(101, 111))
     assert hits >= 0.95 * 10 * len(got)
     assert nearest.nearest_neighbours(table.limit(0), table).count() == 0
+
+
+def test_queries_are_not_sent_to_all_tasks(spark, monkeypatch, capsys):
+    """Every shard gets all queries, so their copies outgrow what one process can hold, however small the table seems."""
+    monkeypatch.setattr(nearest, "VECTORS_PER_SHARD", 100)
+    points = np.random.default_rng(8).normal(size=(1000, 6))
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = nearest.nearest_neighbours(table, table.where(F.col("vec_id") % 100 == 0))
+    rows = found.collect()
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    for query in range(0, 1000, 100):
+        far = ((points - points[query]) ** 2).sum(1)
+        assert [r.vec_id for r in sorted(rows, key=lambda r: r["rank"]) if r.query_id == query] == np.argsort(far)[1:11].tolist()

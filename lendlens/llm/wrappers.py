@@ -9,7 +9,6 @@ are the page's main text.
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Collection, Iterator
 from functools import lru_cache
 from hashlib import blake2b
@@ -17,6 +16,7 @@ from html.parser import HTMLParser
 from itertools import chain, groupby
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,9 +53,10 @@ ENDS = {
 }
 #: Share of a host's varying text that a container must hold for unvarying containers beside it to count as template.
 MOST = 0.8
-#: Longer runs of containers that are built alike count as one in an outline, and longer lists are aligned in a single pass.
+#: Longer runs of containers that are built alike count as one in an outline.
 LIKE_CONTAINERS = 8
-LONG_LIST = 50
+#: Lists up to this length are aligned place by place, longer ones a row at a time, with the same result.
+SHORT_LIST = 30
 #: Bytes of a table of hosts up to which it is sent to all pages instead of sorting the pages by host.
 SMALL_TABLE = 8 << 20
 
@@ -199,60 +200,80 @@ def _read(outline_: str) -> tuple[list[str], list[list[int]]]:
     return tags, inside
 
 
+def aligned(ours: list[int], theirs: list[int], sizes: dict[tuple[int, int], int]) -> tuple[int, list[tuple[int, int]]]:
+    """The order-preserving pairs of two lists of kinds with the largest sum of sizes, by position, and that sum."""
+    start = 0
+    while start < min(len(ours), len(theirs)) and ours[start] == theirs[start]:
+        start += 1
+    total, pairs = sum(sizes[kind, kind] for kind in ours[:start]), [(i, i) for i in range(start)]
+    ours, theirs = ours[start:], theirs[start:]
+    if not ours or not theirs:
+        return total, pairs
+    # How each place of the table got its sum: 1 from the list of ours before, 2 from that of theirs, 0 by a pair.
+    ways, best = [], [0] * (len(theirs) + 1)
+    if len(theirs) <= SHORT_LIST:
+        for x in ours:
+            row, way = [0], [1]
+            for j, y in enumerate(theirs):
+                row.append(max(best[j + 1], row[j], best[j] + sizes.get((x, y), 0)))
+                way.append(1 if row[-1] == best[j + 1] else 2 if row[-1] == row[j] else 0)
+            ways.append(way)
+            best = row
+    else:
+        kinds, which = np.unique(theirs, return_inverse=True)
+        gains = {x: np.array([sizes.get((x, y), 0) for y in kinds.tolist()])[which] for x in set(ours)}
+        best = np.array(best)
+        for x in ours:
+            row = np.append(0, np.maximum.accumulate(np.maximum(best[1:], best[:-1] + gains[x])))
+            ways.append(np.where(row == best, 1, np.where(row == np.append(-1, row[:-1]), 2, 0)).astype(np.uint8).tobytes())
+            best = row
+    i, j = len(ours), len(theirs)
+    while i and j:
+        if ways[i - 1][j] == 1:
+            i -= 1
+        elif ways[i - 1][j] == 2:
+            j -= 1
+        else:
+            i, j = i - 1, j - 1
+            pairs.append((start + i, start + j))
+    return total + int(best[-1]), pairs
+
+
 @lru_cache(4096)
 def matched(reference: str, page: str) -> dict[int, int]:
     """Simple tree matching of two outlines: the largest order-preserving mapping of equal tags from the top down."""
-    tags, inside = _read(reference)
-    page_tags, page_inside = _read(page)
-    sizes: dict[tuple[int, int], tuple[int, list[tuple[int, int]]]] = {}
-
-    def in_order(ours: list[int], theirs: list[int]) -> list[tuple[int, int]]:
-        """For long lists: each element with the next one of its tag, in a single pass."""
-        places: dict[str, list[int]] = {}
-        for y in theirs:
-            places.setdefault(page_tags[y], []).append(y)
-        pairs, last = [], -1
-        for x in ours:
-            same = places.get(tags[x], [])
-            if (at := bisect_right(same, last)) < len(same):
-                last = same[at]
-                pairs.append((x, last))
-        return pairs
-
-    # Inner elements come after outer ones, so pairs are done from the last to the first.
-    levels = [(0, 0)]
-    fixed = {}
+    trees = [_read(reference), _read(page)]
+    # Elements built alike are of one kind, and kinds are compared once. Inner kinds have smaller numbers than outer ones.
+    numbers: dict[tuple[str, tuple[int, ...]], int] = {}
+    kinds = []
+    for tags, inside in trees:
+        found = [0] * len(tags)
+        for i in range(len(tags) - 1, -1, -1):
+            found[i] = numbers.setdefault((tags[i], tuple(found[j] for j in inside[i])), len(numbers))
+        kinds.append(found)
+    built = list(numbers)
+    sizes: dict[tuple[int, int], int] = {}
+    for kind, (_, inner) in enumerate(built):
+        sizes[kind, kind] = 1 + sum(sizes[i, i] for i in inner)
+    pairs: dict[tuple[int, int], list[tuple[int, int]]] = {}
+    top = kinds[0][0], kinds[1][0]
+    met, levels = {top}, [top]
     for a, b in levels:
-        if min(len(inside[a]), len(page_inside[b])) > LONG_LIST:
-            fixed[a, b] = in_order(inside[a], page_inside[b])
-            levels += fixed[a, b]
-        else:
-            levels += [(x, y) for x in inside[a] for y in page_inside[b] if tags[x] == page_tags[y]]
-    for a, b in reversed(levels):
-        if (a, b) in fixed:
-            sizes[a, b] = 1 + sum(sizes[pair][0] for pair in fixed[a, b]), fixed[a, b]
-            continue
-        ours, theirs = inside[a], page_inside[b]
-        table = [[0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
-        for i, x in enumerate(ours):
-            for j, y in enumerate(theirs):
-                both = sizes[x, y][0] if tags[x] == page_tags[y] else 0
-                table[i + 1][j + 1] = max(table[i][j + 1], table[i + 1][j], table[i][j] + both)
-        pairs, i, j = [], len(ours), len(theirs)
-        while i and j:
-            if table[i][j] == table[i - 1][j]:
-                i -= 1
-            elif table[i][j] == table[i][j - 1]:
-                j -= 1
-            else:
-                i, j = i - 1, j - 1
-                pairs.append((ours[i], theirs[j]))
-        sizes[a, b] = 1 + table[-1][-1], pairs
+        if a != b:
+            below = {(x, y) for x in set(built[a][1]) for y in set(built[b][1]) if built[x][0] == built[y][0]} - met
+            met |= below
+            levels += below
+    for a, b in sorted(levels):
+        if a != b:
+            size, pairs[a, b] = aligned(built[a][1], built[b][1], sizes)
+            sizes[a, b] = 1 + size
     result, stack = {}, [(0, 0)]
     while stack:
-        pair = stack.pop()
-        result[pair[0]] = pair[1]
-        stack += sizes[pair][1]
+        x, y = stack.pop()
+        result[x] = y
+        ours, theirs = trees[0][1][x], trees[1][1][y]
+        both = kinds[0][x], kinds[1][y]
+        stack += zip(ours, theirs) if both[0] == both[1] else [(ours[i], theirs[j]) for i, j in pairs[both]]
     return result
 
 

@@ -66,6 +66,16 @@ def test_long_pages_take_little_time(part):
     assert text.startswith("Text 0\n") and "Text 14997" in text
 
 
+@pytest.mark.parametrize("count", [5, 60])
+def test_matching_is_the_largest_for_lists_of_any_length(count):
+    """A page that lacks the first table must not lose the match of all sections before the second one."""
+    sections = "".join(f"section {'div ) ' * (i % 7)}) " for i in range(count))
+    reference, page = f"body table ) {sections}table ) )", f"body {sections}table ) )"
+    wrappers.matched.cache_clear()
+    found = wrappers.matched(reference, page)
+    assert found == {0: 0} | {i + 1: i for i in range(1, page.count(")"))}
+
+
 ARTICLE = re.compile("<article>(.*?)</article>", re.S)
 
 

@@ -130,7 +130,9 @@ def rate_premium(spark: SparkSession, tables: str) -> DataFrame:
         *[F.sum(F.col(c) * volume).alias(c) for c in ("rate", "ref_rate")],
     )
     rate, ref_rate = (F.when(F.col("volume") != 0, F.try_divide(F.col(c), volume)) for c in ("rate", "ref_rate"))
-    return monthly.select("platform", "bucket", "month", "loans", "volume", rate.alias("rate"), ref_rate.alias("ref_rate"), (rate - ref_rate).alias("premium"))
+    # Sums of doubles end in noise that depends on their order, and is rounded away.
+    means = [F.round(c, 12).alias(name) for name, c in (("rate", rate), ("ref_rate", ref_rate), ("premium", rate - ref_rate))]
+    return monthly.select("platform", "bucket", "month", "loans", "volume", *means)
 
 
 OUTSTANDING_BALANCE_SQL = f"""WITH known AS (
@@ -162,7 +164,7 @@ termed AS (SELECT *, CASE bucket WHEN '1' THEN 'm1' WHEN '2-3' THEN 'm3' WHEN '4
 quotes AS (UNPIVOT interbank_rates ON m1, m3, m6, y1 INTO NAME tenor VALUE ref),
 priced AS (SELECT * FROM termed ASOF JOIN quotes ON termed.tenor = quotes.tenor AND termed.issue_date >= quotes.quote_date)
 SELECT platform, bucket, date_trunc('month', issue_date)::DATE AS month, count(*) AS loans, sum(amount)::DECIMAL(30,2) AS volume,
-  CASE WHEN sum(amount) <> 0 THEN sum(rate * amount::DOUBLE) / sum(amount)::DOUBLE END AS rate,
-  CASE WHEN sum(amount) <> 0 THEN sum(ref * amount::DOUBLE) / sum(amount)::DOUBLE END AS ref_rate,
-  CASE WHEN sum(amount) <> 0 THEN sum((rate - ref) * amount::DOUBLE) / sum(amount)::DOUBLE END AS premium
+  CASE WHEN sum(amount) <> 0 THEN round(sum(rate * amount::DOUBLE) / sum(amount)::DOUBLE, 12) END AS rate,
+  CASE WHEN sum(amount) <> 0 THEN round(sum(ref * amount::DOUBLE) / sum(amount)::DOUBLE, 12) END AS ref_rate,
+  CASE WHEN sum(amount) <> 0 THEN round(sum((rate - ref) * amount::DOUBLE) / sum(amount)::DOUBLE, 12) END AS premium
 FROM priced GROUP BY ALL"""

@@ -128,7 +128,8 @@ def remove_repeated_words(documents: DataFrame, key: str = "doc_id", text: str =
                 removed.append(int((runs[:, 1] - runs[:, 0]).sum()))
             yield pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(words), pa.array(removed)], ["text", "n_words", "n_removed"])
 
-    joined = rows.join(spans.withColumnRenamed("spans", found), row, "left").withColumn(result, cut(text, found))
+    # Called nondeterministic, or Spark cuts every text again, in another Python worker, for a caller's filter on the counts.
+    joined = rows.join(spans.withColumnRenamed("spans", found), row, "left").withColumn(result, cut.asNondeterministic()(text, found))
     kept = [F.col(f"{result}.text").alias(text) if c == text else F.col(f"`{c}`") for c in documents.drop("n_words", "n_removed").columns]
     return joined.select(*kept, f"{result}.n_words", f"{result}.n_removed")
 

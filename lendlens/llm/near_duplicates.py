@@ -257,7 +257,8 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     crowded = members.groupBy("hub").agg(F.count("*").alias("size")).where(F.col("size") > SETS_PER_TREE).select("hub")
     if not crowded.isEmpty():
         nodes = saved(members.join(crowded, "hub", "left_semi").select("node").distinct())
-        rarest = _rarest_grams(texts.join(nodes, "node", "left_semi").select("node", "text"), width, percent)
+        # Saved, as these texts are read twice, and finding them shuffles those of all documents.
+        rarest = _rarest_grams(saved(texts.join(nodes, "node", "left_semi").select("node", "text")), width, percent)
         members = saved(members.join(crowded, "hub", "left_anti").union(_members(rarest)).distinct())
     sizes = members.groupBy("hub").agg(F.ceil(F.count("*") / SETS_PER_TREE).alias("parts"))
     total = members.count()

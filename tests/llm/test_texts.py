@@ -236,6 +236,13 @@ def test_repeated_rows_stay_once(spark):
     assert sorted(map(tuple, kept.collect()), key=repr) == sorted(((i, t, len(t)) for i, t in want), key=repr)
 
 
+def test_a_filter_on_the_counts_does_not_cut_texts_twice(spark):
+    rows = [(1, "a b c d e f", 11), (2, "x a b c d e f", 13), (3, "alone", 5)]
+    left = corpus_pipeline.cut_repeated_passages(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), "")
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert left.count() == 3
+
+
 def test_a_common_phrase_does_not_fill_one_group(spark, monkeypatch):
     monkeypatch.setattr(passages, "CROWDED", 100)
     monkeypatch.setattr(passages, "ANCHORS_PER_GROUP", 100)
